@@ -2,9 +2,10 @@
 
 Jobs write to a shared folder that every executor can reach.  The folder is,
 in order: the ``out_dir`` argument, the session setting ``aqframe.output.dir``,
-or an ``aqframe`` folder under the cluster's ``spark.checkpoint.dir``.  There
-is no fallback to a machine-local temporary folder: on a cluster such a
-folder is not shared, so a job without a configured location fails early.
+an ``aqframe`` folder under the cluster's ``spark.checkpoint.dir``, or one
+under the session's table warehouse (``spark.sql.warehouse.dir``).  All of
+these are shared locations on a cluster; the library never falls back to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/aqframe"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/aqframe"
     raise RuntimeError(
         f"no output location: pass out_dir, set {OUTPUT_SETTING} or spark.checkpoint.dir to a shared folder"
     )
