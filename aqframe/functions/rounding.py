@@ -29,5 +29,6 @@ def round_half_even_int(x: Column) -> Column:
 
 def round_like_python(x: Column) -> Column:
     """One-decimal rounding by the exact binary value of the double."""
-    text = F.format_number(x, "0.0")
-    return F.when(x.isNull() | F.isnan(x), x).otherwise(text.cast("double"))
+    text = F.call_function("format_number", x, F.lit("0.0"))
+    passthrough = x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+    return F.when(passthrough, x).otherwise(text.cast("double"))
