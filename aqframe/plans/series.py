@@ -97,3 +97,17 @@ def run_trends_rolling(spark: SparkSession, tables_dir: str, start: int = 2017,
 def latest_delivery_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of every station-day, complete or not."""
     return latest_versions(read_table(spark, tables_dir, "daily_obs"))
+
+
+def run_load_observation_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw CSV export lines into the typed, cleaned, indexed observation table.
+
+    Files holding a malformed date are listed in a rejected-files table;
+    the cleaned table is written and returned from its stored copy.
+    """
+    from aqframe.sources import exports
+
+    records = exports.export_records(read_table(spark, tables_dir, "obs_files"))
+    rejected = write_table(exports.rejected_files(records), job_path(spark, "load_observation_files", "rejected_files", out_dir))
+    clean = exports.clean_records(records, rejected)
+    return write_table(clean, job_path(spark, "load_observation_files", "observations", out_dir))
