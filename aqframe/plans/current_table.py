@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqframe.operators.cleaning import latest_versions
+from aqframe.plans.outputs import path_exists
 from aqframe.schema import DAILY_COLUMNS
 from aqframe.sources.tables import TABLE_SCHEMAS
 
@@ -32,12 +33,6 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.date_format(F.col("date"), "yyyy-MM"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this merge created."""
     jvm = spark.sparkContext._jvm
@@ -57,7 +52,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of delivered rows into the current table at ``path``."""
     batch = _with_partition(latest_versions(batch.select(*DAILY_COLUMNS)))
-    if _table_exists(spark, path):
+    if path_exists(spark, path):
         # Months are few per batch (one per observation month touched), so
         # the list is small whatever the batch size.
         months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
