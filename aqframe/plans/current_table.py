@@ -65,10 +65,11 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = _read_partitioned(spark, staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*DAILY_COLUMNS, PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        staged.select(*DAILY_COLUMNS, PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
     _delete_own(spark, staging)

@@ -10,6 +10,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "aqframe.output.dir"
@@ -39,8 +41,20 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     )
 
 
-def job_path(spark: SparkSession, job: str, table: str, out_dir: str | None = None) -> str:
-    return f"{output_root(spark, out_dir)}/{job}/{table}"
+def source_scope(source: str) -> str:
+    """A short, stable name for an input location.
+
+    Jobs that accumulate state across runs (merged tables, stream progress)
+    keep it under this name, so inputs from different locations never mix.
+    """
+    return "src-" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, job: str, table: str, out_dir: str | None = None, scope: str | None = None) -> str:
+    base = f"{output_root(spark, out_dir)}/{job}"
+    if scope:
+        base = f"{base}/{source_scope(scope)}"
+    return f"{base}/{table}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def run_drop_incomplete_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_upsert_daily_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every delivered version into the current table, one row per station-day."""
-    path = job_path(spark, "upsert_daily_observations", "current", out_dir)
+    path = job_path(spark, "upsert_daily_observations", "current", out_dir, scope=tables_dir)
     current_table.merge_batch(spark, path, read_table(spark, tables_dir, "daily_obs"))
     return current_table.read_current(spark, path)
 
