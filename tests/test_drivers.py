@@ -130,3 +130,9 @@ def test_normal_tail_within_tolerance(spark):
     got = [r.p for r in df.select(normal_two_sided_p(F.col("z")).alias("p")).collect()]
     for z, p in zip(zs, got):
         assert p == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_partial_correlation_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    check_against_sql(jobs.run_partial_correlation_no2(spark, tables_dir), tables_dir, sql_text("partial_correlation_no2"), rel=1e-6, abs_=1e-8)
