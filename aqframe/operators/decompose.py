@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqframe.executors import ship_package
+
 
 def _odd(x: int) -> int:
     return x if x % 2 == 1 else x + 1
@@ -221,6 +223,7 @@ def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, r
         )
 
     spark = series.sparkSession
+    ship_package(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     data = series.select("station_id", "date", F.col(value).cast("double").alias(value)).repartition(n, "station_id")
     return data.groupBy("station_id").applyInPandas(run, STL_SCHEMA)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqframe.executors import ship_package
 from aqframe.functions.stats import normal_two_sided_p, safe_pearson
 from aqframe.schema import CORRELATION_VARIABLES, DATE, SAMPLE_DRIVERS, SIGNIFICANCE_DRIVERS, STATION
 
@@ -197,6 +198,7 @@ def ols_fit(kept: DataFrame, target: str, regressors: Sequence[str], keys: Seque
     for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
         aggs.append(F.covar_pop(F.col(cols[i]), F.col(cols[j])).alias(f"_v{i}_{j}"))
     stats = kept.groupBy(*keys).agg(*aggs)
+    ship_package(kept.sparkSession)
     key_types = {f.name: f.dataType.simpleString() for f in kept.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["term string", "coef double", "n bigint", "r2 double"])
     regs, ks, m = list(regressors), list(keys), len(regressors) + 1

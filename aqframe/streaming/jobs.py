@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from aqframe.executors import ship_package
 from aqframe.functions.labels import classify_band
 from aqframe.operators.cleaning import complete_condition
 from aqframe.operators.quality import delay_micros
@@ -48,6 +49,7 @@ def stream_source(spark: SparkSession, folder: str, table: str, max_files_per_tr
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None, mode: str = "append") -> None:
     """Process everything available, batch by batch, resuming from ``checkpoint``."""
+    ship_package(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
