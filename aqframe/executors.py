@@ -39,3 +39,16 @@ def ship_package(spark: SparkSession) -> None:
                         z.write(full, os.path.relpath(full, root))
         sc.addPyFile(target)
         _shipped.add(key)
+
+
+def python_task_count(spark: SparkSession, per_core: int = 4) -> int:
+    """Tasks for a stage of heavy per-group Python work.
+
+    Several tasks per core balance uneven groups.  Callers repartition to
+    this count explicitly: a shuffle with a user-given partition count is
+    not merged into fewer tasks by adaptive execution, which would
+    otherwise fold small inputs (one row per day, a few MB) into one task
+    and run every group's Python work in sequence.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores * per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))

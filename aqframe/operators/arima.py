@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqframe.executors import ship_package
+from aqframe.executors import python_task_count, ship_package
 
 FIT_SCHEMA = "station_id bigint, kind string, date date, actual double, predicted double, term string, coef double"
 
@@ -92,6 +92,6 @@ def arima_by_station(series: DataFrame, cutoff: str, p: int = 5, q: int = 2, min
 
     spark = series.sparkSession
     ship_package(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or python_task_count(spark)
     data = series.select("station_id", "date", "value", "is_filled").repartition(n, "station_id")
     return data.groupBy("station_id").applyInPandas(run, FIT_SCHEMA).withColumn("coef", F.when(~F.isnan("coef"), F.col("coef")))

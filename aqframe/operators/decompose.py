@@ -21,6 +21,7 @@ phases are smoothed together as one batch.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 
@@ -29,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqframe.executors import ship_package
+from aqframe.executors import python_task_count, ship_package
 
 
 def _odd(x: int) -> int:
@@ -112,6 +113,44 @@ def _loess_interior(y: np.ndarray, rw: np.ndarray | None, half: int, n: int) ->
     sdd = np.correlate(a, k * d * d, "valid")
     sy = np.correlate(ay, k, "valid")
     sdy = np.correlate(ay, k * d, "valid")
+    return _offset_fit(s0, sd, sdd, sy, sdy, n)
+
+
+@functools.lru_cache(maxsize=32)
+def _edge_kernels(n: int, span: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of the points whose window is pinned to one end of the series.
+
+    Returns the window's column offset into the series and matrices K,
+    K·d and K·d² over (edge point, window position), with d the offset of a
+    window position from the edge point.  They depend only on the length and
+    span, so they are built once per length.
+    """
+    half = (span + 1) // 2
+    cols = np.arange(1, span + 1, dtype=np.float64)
+    if side == "left":
+        xs = np.arange(1, half, dtype=np.float64)
+        start = 0
+    else:
+        xs = np.arange(n - half + 2, n + 1, dtype=np.float64) - (n - span)
+        start = n - span
+    d = cols[None, :] - xs[:, None]
+    h = np.maximum(xs - 1, span - xs)[:, None]
+    r = np.abs(d)
+    k = np.where(r <= 0.001 * h, 1.0, np.where(r <= 0.999 * h, (1.0 - (r / h) ** 3) ** 3, 0.0))
+    return np.array(start), k, k * d, k * d * d
+
+
+def _edge_fits(y: np.ndarray, rw: np.ndarray | None, span: int, side: str) -> tuple[np.ndarray, np.ndarray]:
+    n = len(y)
+    start, k, kd, kdd = _edge_kernels(n, span, side)
+    seg = slice(int(start), int(start) + span)
+    a = np.ones(span) if rw is None else rw[seg]
+    ay = a * y[seg]
+    return _offset_fit(k @ a, kd @ a, kdd @ a, k @ ay, kd @ ay, n)
+
+
+def _offset_fit(s0, sd, sdd, sy, sdy, n):
+    """Local linear fit from weighted sums over offsets from the evaluation point."""
     failed = s0 <= 0
     s0 = np.where(failed, 1.0, s0)
     ybar = sy / s0
@@ -125,18 +164,20 @@ def _loess_interior(y: np.ndarray, rw: np.ndarray | None, half: int, n: int) ->
 def loess_smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None) -> np.ndarray:
     """LOESS (degree 1) at every position of each series in a batch."""
     batch, n = y.shape
-    xs, left, right = _windows(n, span)
     if batch > 1 or span >= n:
+        xs, left, right = _windows(n, span)
         fit, failed = _loess(y, span, rw, xs, left, right)
         return np.where(failed, y, fit)
     half = (span + 1) // 2
+    series = y[0]
+    weights = None if rw is None else rw[0]
     out = np.empty(n)
-    edges = np.r_[0 : half - 1, n - half + 1 : n]
-    fit, failed = _loess(y, span, rw, xs[edges], left[edges], right[edges])
-    out[edges] = np.where(failed[0], y[0, edges], fit[0])
+    for side, idx in (("left", slice(0, half - 1)), ("right", slice(n - half + 1, n))):
+        fit, failed = _edge_fits(series, weights, span, side)
+        out[idx] = np.where(failed, series[idx], fit)
     mid = slice(half - 1, n - half + 1)
-    fit, failed = _loess_interior(y[0], None if rw is None else rw[0], half, n)
-    out[mid] = np.where(failed, y[0, mid], fit)
+    fit, failed = _loess_interior(series, weights, half, n)
+    out[mid] = np.where(failed, series[mid], fit)
     return out[None, :]
 
 
@@ -212,8 +253,10 @@ def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, r
     """Decompose each station's evenly spaced daily series.
 
     The series are hash-partitioned by station into ``partitions`` tasks
-    first, so adaptive execution cannot fold many stations into one Python
-    worker; each group is one station's days.
+    (see :func:`aqframe.executors.python_task_count`); each group is one
+    station's days.  Callers that build the series from rows should
+    repartition those rows by station to the same count, so the one
+    exchange feeding the windows also spreads the decompositions.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
@@ -224,6 +267,6 @@ def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, r
 
     spark = series.sparkSession
     ship_package(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or python_task_count(spark)
     data = series.select("station_id", "date", F.col(value).cast("double").alias(value)).repartition(n, "station_id")
     return data.groupBy("station_id").applyInPandas(run, STL_SCHEMA)

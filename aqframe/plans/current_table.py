@@ -49,27 +49,37 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return _read_partitioned(spark, path).select(*DAILY_COLUMNS)
 
 
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+    """Write partitioned by month, one or a few files per month.
+
+    Rows are range-partitioned on (month, station, date): a month's rows
+    land in neighbouring tasks, so each task writes few files, and a month
+    holding many rows is still split across tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n, PARTITION, "station_id", "date")
+    writer = laid_out.write.mode("overwrite").partitionBy(PARTITION)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of delivered rows into the current table at ``path``."""
     batch = _with_partition(latest_versions(batch.select(*DAILY_COLUMNS)))
-    if path_exists(spark, path):
-        # Months are few per batch (one per observation month touched), so
-        # the list is small whatever the batch size.
-        months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-        if not months:
-            return
-        stored = _read_partitioned(spark, path).filter(F.col(PARTITION).isin(months))
-        merged = _with_partition(latest_versions(stored.select(*DAILY_COLUMNS).unionByName(batch.select(*DAILY_COLUMNS))))
-    else:
-        merged = batch
+    if not path_exists(spark, path):
+        _write(batch, path, dynamic=False)
+        return
+    # Months are few per batch (one per observation month touched), so the
+    # list is small whatever the batch size.
+    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    if not months:
+        return
+    stored = _read_partitioned(spark, path).filter(F.col(PARTITION).isin(months))
+    merged = _with_partition(latest_versions(stored.select(*DAILY_COLUMNS).unionByName(batch.select(*DAILY_COLUMNS))))
+    # The table cannot be read and overwritten in one job, so the merged
+    # months are staged first and then swapped in.
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    staged = _read_partitioned(spark, staging)
-    (
-        staged.select(*DAILY_COLUMNS, PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    _write(merged, staging, dynamic=False)
+    _write(_read_partitioned(spark, staging).select(*DAILY_COLUMNS, PARTITION), path, dynamic=True)
     _delete_own(spark, staging)

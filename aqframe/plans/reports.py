@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aqframe.executors import python_task_count
 from aqframe.functions.rounding import round_half_even
 from aqframe.operators import series as T
 from aqframe.operators import summaries as S
@@ -24,6 +25,7 @@ def run_stl_decompose(spark: SparkSession, tables_dir: str, start: int = 2017, e
     year range; its series is those rows, gap-filled linearly.
     """
     kept = clean_daily(spark, tables_dir, ["pm25_mean"], start, end).select("station_id", "date", "pm25_mean")
+    kept = kept.repartition(python_task_count(spark), "station_id")
     counted = kept.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
     eligible = counted.filter(F.col("_rows") >= F.lit(min_rows)).drop("_rows")
     filled = T.interpolate_linear(eligible, "pm25_mean")
