@@ -24,27 +24,35 @@ from aqframe.schema import CORRELATION_VARIABLES, DATE, SAMPLE_DRIVERS, SIGNIFIC
 TARGET = "pm25_mean"
 
 
+def _moment_aggs(variables: Sequence[str], pairs) -> list:
+    """Population variances and covariances: one mergeable aggregate per moment."""
+    aggs = [F.var_pop(F.col(v)).alias(f"_v_{v}") for v in variables]
+    aggs += [F.covar_pop(F.col(a), F.col(b)).alias(f"_c_{a}__{b}") for a, b in pairs]
+    return aggs
+
+
+def _pearson(a: str, b: str) -> Column:
+    """Pearson r from the moments; NULL when either variable is constant."""
+    va, vb = F.col(f"_v_{a}"), F.col(f"_v_{b}")
+    return F.when((va > 0) & (vb > 0), F.col(f"_c_{a}__{b}") / F.sqrt(va * vb))
+
+
 def correlation_matrix(kept: DataFrame, variables: Sequence[str] = CORRELATION_VARIABLES, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Pearson r of every ordered pair of variables per series, in long form.
 
-    The 28 distinct off-diagonal pairs and the diagonal are one aggregate;
-    the result is mirrored.  r is NULL for a constant variable or fewer
-    than two rows; the diagonal is 1 otherwise.
+    One aggregate of the variances and the 28 distinct covariances per
+    series; the matrix is mirrored from them.  r is NULL for a constant
+    variable or fewer than two rows; the diagonal is 1 otherwise.
     """
-    aggs = []
-    names = {}
-    for i, a in enumerate(variables):
-        nm = f"_d{i}"
-        aggs.append(F.when((F.count(F.col(a)) >= 2) & (F.var_pop(F.col(a)) > 0), F.lit(1.0)).alias(nm))
-        names[(a, a)] = nm
-    for (i, a), (j, b) in itertools.combinations(list(enumerate(variables)), 2):
-        nm = f"_r{i}_{j}"
-        aggs.append(safe_pearson(F.col(b), F.col(a)).alias(nm))
-        names[(a, b)] = nm
-        names[(b, a)] = nm
-    stats = kept.groupBy(*keys).agg(*aggs)
+    pairs = list(itertools.combinations(variables, 2))
+    stats = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *_moment_aggs(variables, pairs))
+    cell = {}
+    for v in variables:
+        cell[(v, v)] = F.when((F.col("_n") >= 2) & (F.col(f"_v_{v}") > 0), F.lit(1.0))
+    for a, b in pairs:
+        cell[(a, b)] = cell[(b, a)] = _pearson(a, b)
     cells = [
-        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(names[(x, y)]).cast("double").alias("r"))
+        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), cell[(x, y)].cast("double").alias("r"))
         for x in variables
         for y in variables
     ]
@@ -108,11 +116,10 @@ def trendline(fits: DataFrame, points: int = 100, keys: Sequence[str] = (STATION
 
 def driver_significance(kept: DataFrame, drivers: Sequence[str] = SIGNIFICANCE_DRIVERS, target: str = TARGET, alpha: float = 0.05, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Signed correlation with each driver and a Fisher z test of it."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [safe_pearson(F.col(target), F.col(d)).alias(f"_r{i}") for i, d in enumerate(drivers)]
-    stats = kept.groupBy(*keys).agg(*aggs)
+    pairs = [(target, d) for d in drivers]
+    stats = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_moment_aggs([target, *drivers], pairs))
     long = stats.select(
-        *keys, "n", F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), F.col(f"_r{i}").alias("r")) for i, d in enumerate(drivers)]))
+        *keys, "n", F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), _pearson(target, d).alias("r")) for d in drivers]))
     )
     r = F.col("r")
     testable = r.isNotNull() & (F.abs(r) < 1) & (F.col("n") >= 4)
