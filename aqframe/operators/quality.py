@@ -2,10 +2,9 @@
 
 Grouped counts use partial aggregation, so a station, day or group of
 copies holding a large share of the rows is reduced on the map side before
-any shuffle.  Where an order within a station is needed (retries of the
-weather feed), the window runs per station-day and only the first reply of
-each day looks back through a small per-day aggregate, so no single task
-receives all replies of a busy station.
+any shuffle.  Even the retries of the weather feed, which depend on the
+order of a station's replies, are counted from per-minute aggregates, so
+no task receives all replies of a busy station.
 """
 
 from __future__ import annotations
@@ -129,25 +128,46 @@ def validate_scenarios(scenarios: DataFrame) -> DataFrame:
 
 
 def weather_reply_health(parsed: DataFrame, retry_seconds: int = 60) -> DataFrame:
-    """Per station and month: replies, usable replies, failures by kind and quick retries."""
-    r = parsed.select(STATION, "reply_id", "requested_at", "status", "ok").withColumn("_day", utc_date(F.col("requested_at")))
-    day_w = Window.partitionBy(STATION, "_day").orderBy("requested_at", "reply_id")
-    r = r.withColumn("_prev", F.lag("requested_at").over(day_w))
-    last_of_day = r.groupBy(STATION, "_day").agg(F.max("requested_at").alias("_day_last"))
-    carry = last_of_day.withColumn(
-        "_prev_day_last", F.lag("_day_last").over(Window.partitionBy(STATION).orderBy("_day"))
-    ).select(STATION, "_day", "_prev_day_last")
-    r = r.join(carry, [STATION, "_day"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    gap = F.unix_micros(F.col("requested_at")) - F.unix_micros(prev)
-    retry = prev.isNotNull() & (gap <= F.lit(retry_seconds * 1_000_000))
-    month = F.trunc(F.col("_day"), "month")
-    g = r.groupBy(STATION, month.alias("month")).agg(
-        F.count(F.lit(1)).alias("replies"),
-        F.count_if(F.col("ok")).alias("ok_replies"),
-        F.count_if(F.col("status") != 200).alias("http_errors"),
-        F.count_if((F.col("status") == 200) & ~F.col("ok")).alias("bad_bodies"),
-        F.count_if(retry).alias("retries"),
+    """Per station and month: replies, usable replies, failures by kind and quick retries.
+
+    A retry is a reply at most ``retry_seconds`` after the station's previous
+    reply.  Replies are cut into buckets of that width: every reply after
+    the first of its bucket is a retry, and the first is one when the last
+    reply of the bucket before is close enough (earlier buckets are too far).
+    So retries come from a partial aggregate per (station, bucket) and one
+    equi-join of those aggregates with the preceding bucket, with no window
+    over a station's replies; a station or minute holding a large share of
+    the replies is reduced map-side.  Buckets start on whole minutes, so
+    each lies inside one month.
+    """
+    width = retry_seconds * 1_000_000
+    us = F.unix_micros(F.col("requested_at"))
+    r = parsed.select(
+        STATION,
+        F.floor(us / F.lit(width)).alias("_bucket"),
+        us.alias("_us"),
+        F.col("status"),
+        F.col("ok"),
+    )
+    buckets = r.groupBy(STATION, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_us").alias("_first"),
+        F.max("_us").alias("_last"),
+        F.count_if(F.col("ok")).alias("_ok"),
+        F.count_if(F.col("status") != 200).alias("_http"),
+        F.count_if((F.col("status") == 200) & ~F.col("ok")).alias("_bad"),
+    )
+    before = buckets.select(STATION, (F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_prev_last"))
+    joined = buckets.join(before, [STATION, "_bucket"], "left")
+    first_is_retry = F.col("_prev_last").isNotNull() & (F.col("_first") - F.col("_prev_last") <= F.lit(width))
+    start_us = F.col("_bucket") * F.lit(width)
+    month = F.trunc(F.date_from_unix_date(F.floor(start_us / F.lit(MICROS_PER_DAY)).cast("int")), "month")
+    g = joined.groupBy(STATION, month.alias("month")).agg(
+        F.sum("_n").alias("replies"),
+        F.sum("_ok").alias("ok_replies"),
+        F.sum("_http").alias("http_errors"),
+        F.sum("_bad").alias("bad_bodies"),
+        F.sum(F.col("_n") - 1 + first_is_retry.cast("long")).alias("retries"),
     )
     return g.withColumn("ok_pct", F.col("ok_replies") * F.lit(100.0) / F.col("replies"))
 

@@ -92,8 +92,34 @@ def clean_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
         F.coalesce(sc.try_cast("int"), sc.try_cast("double").try_cast("int")).alias("sensor_count"),
     )
     typed = typed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    w = Window.partitionBy("station_code").orderBy("date")
-    return typed.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint")).select(*OUTPUT_COLUMNS)
+    return index_by_date(typed)
+
+
+# Rows regenerated per task when a group of identical rows is split up.
+CHUNK_ROWS = 1_000_000
+
+
+def index_by_date(rows: DataFrame) -> DataFrame:
+    """Number each station's rows from 0 in date order.
+
+    Rows of a station and date are identical, so they are counted rather
+    than ordered one by one: a partial aggregate gives each distinct row and
+    its count, a window over a station's distinct dates (at most one row per
+    day) gives where its run starts, and the rows are regenerated with their
+    numbers.  A run longer than ``CHUNK_ROWS`` is regenerated in chunks spread
+    over tasks, so repeated lines never gather in one task.
+    """
+    cols = [c for c in OUTPUT_COLUMNS if c != "row_index"]
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("station_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    chunk = F.lit(CHUNK_ROWS)
+    chunks = offsets.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("long"))).alias("_chunk"))
+    spread = chunks.repartition("station_code", "date", "_chunk")
+    lo = F.col("_start") + F.col("_chunk") * chunk
+    hi = F.least(F.col("_start") + F.col("_n"), lo + chunk) - 1
+    numbered = spread.select(*cols, F.explode(F.sequence(lo, hi)).alias("row_index"))
+    return numbered.withColumn("row_index", F.col("row_index").cast("bigint")).select(*OUTPUT_COLUMNS)
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:

@@ -82,3 +82,19 @@ def test_messy_csv_file(spark, tmp_path):
     bad.write_text("date,pm25_mean,station_code\nnot-a-date,1.0,S2\n2019-01-01,2.0,S2\n")
     assert [r.file_name.endswith("b.csv") for r in exports.rejected_files(exports.export_records(exports.lines_of_files(spark, str(folder)))).collect()] == [True]
     os.remove(bad)
+
+
+def test_repeated_rows_are_numbered_across_chunks(spark, monkeypatch):
+    import datetime as dt
+
+    monkeypatch.setattr(exports, "CHUNK_ROWS", 3)
+    base = ("S1", None, *[1.0] * 10, 2, 2020, 1)
+    rows = [("S1", dt.date(2020, 1, 2), *base[2:])] * 10 + [("S1", dt.date(2020, 1, 1), *base[2:])] * 2
+    rows += [("S2", dt.date(2020, 1, 1), *base[2:])]
+    cols = [c for c in exports.OUTPUT_COLUMNS if c != "row_index"]
+    schema = "station_code string, date date, " + ", ".join(f"{m} double" for m in MEASURES) + ", sensor_count int, year int, month int"
+    df = spark.createDataFrame(rows, schema).select(*cols)
+    got = sorted((r.station_code, r.date, r.row_index) for r in exports.index_by_date(df).collect())
+    assert [g[2] for g in got if g[0] == "S1"] == list(range(12))
+    assert [g[1] for g in got if g[0] == "S1"][:2] == [dt.date(2020, 1, 1)] * 2
+    assert [g[2] for g in got if g[0] == "S2"] == [0]
