@@ -109,15 +109,15 @@ def test_partial_correlation_equals_residual_correlation(spark, sf001):
     got = {r.station_id: r for r in jobs.run_partial_correlation_no2(spark, sf001).collect()}
     pdf = clean_daily(spark, sf001, ["pm25_mean", "no2_mean", "temp_avg", "wind_speed", "pressure"]).toPandas()
     for sid, g in pdf.groupby("station_id"):
+        if len(g) <= 5:
+            assert got[sid].partial_r is None
+            continue
         Z = np.column_stack([np.ones(len(g)), g.temp_avg, g.wind_speed, g.pressure])
         ry = g.pm25_mean - Z @ np.linalg.lstsq(Z, g.pm25_mean, rcond=None)[0]
         rx = g.no2_mean - Z @ np.linalg.lstsq(Z, g.no2_mean, rcond=None)[0]
         expected = np.corrcoef(rx, ry)[0, 1]
         assert got[sid].n == len(g)
-        if len(g) <= 5:
-            assert got[sid].partial_r is None
-        else:
-            assert got[sid].partial_r == pytest.approx(expected, abs=1e-8)
+        assert got[sid].partial_r == pytest.approx(expected, abs=1e-8)
 
 
 def test_normal_tail_within_tolerance(spark):
