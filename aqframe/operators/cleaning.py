@@ -101,6 +101,13 @@ def filter_years(df: DataFrame, start: int | None = 2017, end: int | None = 2025
     return df.filter(cond)
 
 
+def parse_dates(df: DataFrame, column: str = DATE, fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Parse a text date column; malformed text fails the job under ANSI mode, a blank becomes NULL."""
+    text = F.col(column)
+    blank = text.isNull() | (F.trim(text) == "")
+    return df.withColumn(column, F.when(blank, F.lit(None).cast("date")).otherwise(F.to_date(text, fmt)))
+
+
 def calendar_parts(df: DataFrame, date_col: str = DATE) -> DataFrame:
     """Add ``year`` and ``month`` (1–12) of the date."""
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))

@@ -133,3 +133,17 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.filter(~((F.col("line") == "") & (F.col("pos") > 0))).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_observations(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV export files under ``path``: the cleaned, indexed table and the rejected files.
+
+    A missing path is an error.
+    """
+    from aqframe.plans.outputs import path_exists
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no observation exports at {path}")
+    records = export_records(lines_of_files(spark, path))
+    rejected = rejected_files(records)
+    return clean_records(records, rejected), rejected
