@@ -65,3 +65,29 @@ def test_rounding_by_exact_binary_value(spark):
     assert got == [round(x, 1) for x in xs]
     pct = spark.createDataFrame([(1, 16), (2, 5)], "a long, n long").select(round_half_even(F.col("a") / F.col("n") * F.lit(100.0), 1)).collect()
     assert [r[0] for r in pct] == [6.2, 40.0]
+
+
+def test_retry_buckets_match_a_plain_scan(spark):
+    import datetime as dt
+
+    from aqframe.operators.quality import weather_reply_health
+
+    t0 = dt.datetime(2024, 1, 31, 23, 58, 30)
+    offsets = [0, 59, 60, 60, 121, 180.5, 240.5, 300, 300, 420, 481, 541, 5000]
+    rows = [(i, 7, t0 + dt.timedelta(seconds=s), 200, True) for i, s in enumerate(offsets)]
+    rows += [(100, 8, t0, 500, False), (101, 8, t0 + dt.timedelta(seconds=61), 200, False)]
+    df = spark.createDataFrame(rows, "reply_id long, station_id long, requested_at timestamp, status int, ok boolean")
+    got = {(r.station_id, r.month): r for r in weather_reply_health(df).collect()}
+    expected = {}
+    for sid in (7, 8):
+        mine = sorted((r for r in rows if r[1] == sid), key=lambda r: (r[2], r[0]))
+        prev = None
+        for r in mine:
+            month = r[2].date().replace(day=1)
+            retry = prev is not None and (r[2] - prev).total_seconds() <= 60
+            e = expected.setdefault((sid, month), [0, 0])
+            e[0] += 1
+            e[1] += int(retry)
+            prev = r[2]
+    assert {k: (v.replies, v.retries) for k, v in got.items()} == {k: tuple(v) for k, v in expected.items()}
+    assert got[(8, dt.date(2024, 1, 1))].http_errors == 1
