@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqframe.operators import drivers as D
-from aqframe.plans.daily import clean_daily
+from aqframe.plans.daily import clean_daily, clean_daily_stored
 from aqframe.plans.outputs import job_path, write_table
 from aqframe.schema import CORRELATION_VARIABLES, MEASURES, SAMPLE_DRIVERS
 
@@ -33,8 +33,9 @@ def run_driver_trendline(spark: SparkSession, tables_dir: str, n: int = 600, see
 
 def run_drivers_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlation matrix of eight variables per station; sampled line fits written alongside."""
-    kept = clean_daily(spark, tables_dir, CORRELATION_VARIABLES)
-    write_table(run_driver_line_fit(spark, tables_dir), job_path(spark, "drivers_report", "driver_line_fit", out_dir))
+    kept = clean_daily_stored(spark, tables_dir, "drivers_report", CORRELATION_VARIABLES, out_dir=out_dir)
+    fits = D.line_fits(D.sample_rows(kept).select(*SAMPLE_COLUMNS), SAMPLE_DRIVERS)
+    write_table(fits.select("station_id", "driver", "n", "slope", "intercept", "r"), job_path(spark, "drivers_report", "driver_line_fit", out_dir))
     return D.correlation_matrix(kept, CORRELATION_VARIABLES)
 
 

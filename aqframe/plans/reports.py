@@ -11,7 +11,7 @@ from aqframe.operators import series as T
 from aqframe.operators import summaries as S
 from aqframe.operators.decompose import stl_by_station
 from aqframe.operators.evaluation import model_comparison
-from aqframe.plans.daily import clean_daily
+from aqframe.plans.daily import clean_daily, clean_daily_stored
 from aqframe.plans.outputs import job_path, write_table
 from aqframe.sources.tables import read_table
 
@@ -25,7 +25,12 @@ def run_stl_decompose(spark: SparkSession, tables_dir: str, start: int = 2017, e
     year range; its series is those rows, gap-filled linearly.
     """
     kept = clean_daily(spark, tables_dir, ["pm25_mean"], start, end).select("station_id", "date", "pm25_mean")
-    kept = kept.repartition(python_task_count(spark), "station_id")
+    return decompose_rows(kept, min_rows, period)
+
+
+def decompose_rows(kept: DataFrame, min_rows: int = 731, period: int = 365) -> DataFrame:
+    """STL of the gap-filled series of every station with at least ``min_rows`` rows."""
+    kept = kept.repartition(python_task_count(kept.sparkSession), "station_id")
     counted = kept.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
     eligible = counted.filter(F.col("_rows") >= F.lit(min_rows)).drop("_rows")
     filled = T.interpolate_linear(eligible, "pm25_mean")
@@ -42,10 +47,10 @@ def run_trends_report(
     """
     if not 7 <= n <= 90:
         raise ValueError("rolling window must be 7 to 90 rows")
-    write_table(run_stl_decompose(spark, tables_dir, start, end), job_path(spark, "trends_report", "stl_decompose", out_dir))
-    kept = clean_daily(spark, tables_dir, ["pm25_mean"], start, end)
+    kept = clean_daily_stored(spark, tables_dir, "trends_report", ["pm25_mean"], start, end, out_dir).select("station_id", "date", "pm25_mean")
+    write_table(decompose_rows(kept), job_path(spark, "trends_report", "stl_decompose", out_dir))
     write_table(S.exceedance_by_year(kept), job_path(spark, "trends_report", "exceedance_by_year", out_dir))
-    return T.rolling_mean(kept.select("station_id", "date", "pm25_mean"), "pm25_mean", n)
+    return T.rolling_mean(kept, "pm25_mean", n)
 
 
 def run_overview_report(spark: SparkSession, tables_dir: str, guideline: float = 5.0, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +59,7 @@ def run_overview_report(spark: SparkSession, tables_dir: str, guideline: float =
     Writes alongside it the annual means, the monthly climatology and the
     model comparison table.
     """
-    kept = clean_daily(spark, tables_dir, PM)
+    kept = clean_daily_stored(spark, tables_dir, "overview_report", PM, out_dir=out_dir)
     write_table(S.annual_mean(kept, guideline), job_path(spark, "overview_report", "annual_mean_pm25", out_dir))
     write_table(S.monthly_climatology(kept), job_path(spark, "overview_report", "monthly_climatology", out_dir))
     write_table(model_comparison(spark, read_table(spark, tables_dir, "model_metrics")), job_path(spark, "overview_report", "model_comparison", out_dir))
