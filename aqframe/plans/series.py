@@ -31,7 +31,11 @@ def run_publish_clean_daily(spark: SparkSession, tables_dir: str, out_dir: str |
     kept = calendar_parts(clean_daily(spark, tables_dir, ["city_code"]))
     cols = ["station_id", "city_code", "date", "year", "month"] + MEASURES + ["sensor_count"]
     path = job_path(spark, "publish_clean_daily", "daily_clean", out_dir)
-    written = write_table(kept.select(*cols), path, partition_by=["year"])
+    # Range-partitioned on (year, station, date): each task writes into few
+    # year folders, and a year holding many rows is still split across tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = kept.select(*cols).repartitionByRange(n, "year", "station_id", "date")
+    written = write_table(laid_out, path, partition_by=["year"])
     return written.select(*cols)
 
 
