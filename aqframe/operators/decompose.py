@@ -252,6 +252,8 @@ STL_SCHEMA = "station_id bigint, date date, observed double, trend double, seaso
 def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, robust: bool = True, partitions: int | None = None) -> DataFrame:
     """Decompose each station's evenly spaced daily series.
 
+    A series shorter than two full periods gives no rows.
+
     The series are hash-partitioned by station into ``partitions`` tasks
     (see :func:`aqframe.executors.python_task_count`); each group is one
     station's days.  Callers that build the series from rows should
@@ -260,6 +262,9 @@ def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, r
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
+        if len(pdf) < 2 * period:
+            # Too short to decompose; this series gives no rows and the others go on.
+            return pd.DataFrame(columns=["station_id", "date", "observed", "trend", "seasonal", "resid"])
         t, s, r = stl(pdf[value].to_numpy(), period=period, robust=robust)
         return pd.DataFrame(
             {"station_id": pdf["station_id"].to_numpy(), "date": pdf["date"].to_numpy(), "observed": pdf[value].to_numpy(), "trend": t, "seasonal": s, "resid": r}
