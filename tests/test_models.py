@@ -92,3 +92,14 @@ def test_feature_importance_ranks_planted_driver(spark):
     imp = dict(L.feature_importance(df, cols))
     assert abs(sum(imp.values()) - 100) < 0.01 and min(imp.values()) >= 0
     assert imp["no2_mean"] == max(imp.values())
+
+
+def test_stacked_ignores_test_targets(spark, sf001):
+    frame = jobs.run_supervised_frame(spark, sf001)
+    a, weights = L.stacked(frame)
+    changed = frame.withColumn("target", F.when(F.col("is_train"), F.col("target")).otherwise(F.lit(-50.0)))
+    b, _ = L.stacked(changed)
+    pa = {(r.station_id, r.date): r.predicted for r in a.collect()}
+    pb = {(r.station_id, r.date): r.predicted for r in b.collect()}
+    assert pa.keys() == pb.keys() and all(abs(pa[k] - pb[k]) < 1e-9 for k in pa)
+    assert [w[0] for w in weights] == ["intercept", "forest", "boosted"]
