@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against an independent engine.
+"""SQL statements of what jobs return, for checking them on an independent engine.
 
 Each ``sql/<job>.sql`` file states in plain DuckDB SQL what the job of the
 same name returns, over the stored tables registered as views under their
