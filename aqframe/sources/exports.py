@@ -48,11 +48,21 @@ def _trim(c: Column) -> Column:
 
 
 def export_records(lines: DataFrame) -> DataFrame:
-    """One row per record line: its file, line number and a header-name → cell map."""
-    headers = lines.filter(F.col("line_no") == 1).select(
+    """One row per record line: its file, line number and a header-name → cell map.
+
+    ``lines`` has ``file_name`` and ``line`` and either ``line_no`` (1 is the
+    header) or an ``is_header`` flag (lines read from files carry no line
+    number, which parsing does not need).
+    """
+    if "is_header" in lines.columns:
+        header = F.col("is_header")
+        lines = lines.withColumn("line_no", F.lit(None).cast("int"))
+    else:
+        header = F.col("line_no") == 1
+    headers = lines.filter(header).select(
         "file_name", F.transform(F.split(_text(F.col("line")), ","), _trim).alias("names")
     )
-    parsed = lines.filter(F.col("line_no") > 1).select(
+    parsed = lines.filter(~header).select(
         "file_name", "line_no", F.from_csv(_text(F.col("line")), _FIELDS_SCHEMA, {"quote": '"', "escape": '"'}).alias("f")
     )
     fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_FIELDS)])
@@ -123,16 +133,23 @@ def index_by_date(rows: DataFrame) -> DataFrame:
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of CSV files under ``path`` as (file_name, line_no, line).
+    """Text lines of CSV files under ``path`` as (file_name, is_header, line).
 
-    Each file is read whole (one station-year, so small) and split into
-    numbered lines.
+    Files are read with the splittable text reader, so a large file is
+    spread over many tasks.  A file's header is the first line of the split
+    that starts at byte 0: ``monotonically_increasing_id`` keeps a split's
+    line order, and the header's position per file comes from a partial
+    aggregate, so no file is gathered into one task.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.filter(~((F.col("line") == "") & (F.col("pos") > 0))).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
+    first = raw.filter("_first_split").groupBy("file_name").agg(F.min("_pos").alias("_header_pos"))
+    flagged = raw.join(first, "file_name", "left")
+    return flagged.select("file_name", (F.col("_pos") == F.col("_header_pos")).alias("is_header"), "line")
 
 
 def read_observations(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aqframe.sources import exports
 
@@ -52,6 +53,23 @@ def brute_force(lines):
     return sorted(indexed, key=repr)
 
 
+def test_large_file_split_over_tasks_keeps_its_header(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    # Made-up export large enough to be split into several read tasks.
+    body = "".join(f"2020-01-{1 + i % 28:02d},{i}.5,S9\n" for i in range(3000))
+    (folder / "big.csv").write_text("date , pm25_mean,station_code\n" + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = exports.lines_of_files(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 1
+        records = exports.export_records(lines)
+        assert records.count() == 3000
+        assert records.filter(F.element_at("cells", "pm25_mean").isNull()).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_loader_matches_brute_force(spark, request, folder, tmp_path):
     from aqframe.plans.series import run_load_observation_files
@@ -75,9 +93,8 @@ def test_messy_csv_file(spark, tmp_path):
     records = exports.export_records(lines)
     rejected = exports.rejected_files(records)
     assert rejected.count() == 0
-    cells = records.filter("line_no > 1")
-    complete = [r.line_no for r in cells.collect() if all(v not in TOKENS and v is not None for v in r.cells.values())]
-    assert sorted(complete) == [2, 3]
+    complete = [r.cells["date"] for r in records.collect() if all(v not in TOKENS and v is not None for v in r.cells.values())]
+    assert sorted(complete) == ["2020-01-01", "2020-01-03"]
     bad = folder / "b.csv"
     bad.write_text("date,pm25_mean,station_code\nnot-a-date,1.0,S2\n2019-01-01,2.0,S2\n")
     assert [r.file_name.endswith("b.csv") for r in exports.rejected_files(exports.export_records(exports.lines_of_files(spark, str(folder)))).collect()] == [True]
