@@ -47,10 +47,11 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("aqframe.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
