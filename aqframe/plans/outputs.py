@@ -75,3 +75,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_version(spark: SparkSession, folder: str, table: str) -> str:
+    """The input folder plus the modification time of one of its tables.
+
+    Used as the scope of accumulated state, so that state built from a
+    table is not mixed with a later, rewritten version of the same file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return folder
+    return f"{folder.rstrip('/')}@{fs.getFileStatus(hpath).getModificationTime()}"

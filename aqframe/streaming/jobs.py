@@ -28,7 +28,7 @@ from aqframe.functions.labels import classify_band
 from aqframe.operators.cleaning import complete_condition
 from aqframe.operators.quality import delay_micros
 from aqframe.plans import current_table
-from aqframe.plans.outputs import job_path, path_exists
+from aqframe.plans.outputs import input_version, job_path, path_exists
 from aqframe.sources.tables import TABLE_SCHEMAS
 from aqframe.sources.weather import parse_replies
 
@@ -81,8 +81,9 @@ def run_stream_daily_loads(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert streamed deliveries into the current station-day table; late rows are never cut off."""
-    path = job_path(spark, "stream_daily_loads", "current", out_dir, scope=source_dir or tables_dir)
-    ckpt = job_path(spark, "stream_daily_loads", "_checkpoint", out_dir, scope=source_dir or tables_dir)
+    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    path = job_path(spark, "stream_daily_loads", "current", out_dir, scope=scope)
+    ckpt = job_path(spark, "stream_daily_loads", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,8 +130,9 @@ def run_stream_exceedance_monitor(
     at the start of its date.  Per station-day the latest on-time version
     counts if complete.
     """
-    updates = job_path(spark, "stream_exceedance_monitor", "updates", out_dir, scope=source_dir or tables_dir)
-    ckpt = job_path(spark, "stream_exceedance_monitor", "_checkpoint", out_dir, scope=source_dir or tables_dir)
+    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    updates = job_path(spark, "stream_exceedance_monitor", "updates", out_dir, scope=scope)
+    ckpt = job_path(spark, "stream_exceedance_monitor", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
     flagged = source.select(
         "station_id",
@@ -147,7 +149,7 @@ def run_stream_exceedance_monitor(
     run_to_end(stateful, lambda b, i: write_batch(b, updates, i), ckpt, mode="update")
     latest = latest_per_key(updates, spark, ["station_id", "year"], ["station_id", "year", "n_days", "days_above", "late_rows"])
     late = latest.groupBy("station_id").agg(F.sum("late_rows").alias("late_rows"))
-    late.write.mode("overwrite").parquet(job_path(spark, "stream_exceedance_monitor", "late_rows", out_dir, scope=source_dir or tables_dir))
+    late.write.mode("overwrite").parquet(job_path(spark, "stream_exceedance_monitor", "late_rows", out_dir, scope=scope))
     result = latest.filter(F.col("n_days") > 0).select(
         "station_id", F.col("year").cast("int").alias("year"), "n_days", "days_above", (F.col("days_above") * F.lit(100.0) / F.col("n_days")).alias("pct_above")
     )
@@ -166,8 +168,9 @@ def run_stream_band_alerts(
     load time), whose state is checkpointed, so an alert is never emitted
     twice across batches or restarts.
     """
-    alerts = job_path(spark, "stream_band_alerts", "alerts", out_dir, scope=source_dir or tables_dir)
-    ckpt = job_path(spark, "stream_band_alerts", "_checkpoint", out_dir, scope=source_dir or tables_dir)
+    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    alerts = job_path(spark, "stream_band_alerts", "alerts", out_dir, scope=scope)
+    ckpt = job_path(spark, "stream_band_alerts", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
     pm = F.col("pm25_mean")
     high = source.filter(pm.isNotNull() & ~F.isnan(pm) & (pm > F.lit(threshold)))
@@ -213,8 +216,9 @@ def run_stream_weather_conditions(
     A reply arriving after a newer one never replaces it: the kept reply is
     the greatest by (request time, reply id), whatever the arrival order.
     """
-    updates = job_path(spark, "stream_weather_conditions", "updates", out_dir, scope=source_dir or tables_dir)
-    ckpt = job_path(spark, "stream_weather_conditions", "_checkpoint", out_dir, scope=source_dir or tables_dir)
+    scope = source_dir or input_version(spark, tables_dir, "weather_replies")
+    updates = job_path(spark, "stream_weather_conditions", "updates", out_dir, scope=scope)
+    ckpt = job_path(spark, "stream_weather_conditions", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "weather_replies", max_files_per_trigger)
     parsed = parse_replies(source).select(
         "station_id", "reply_id", F.unix_micros("requested_at").alias("at_us"), "ok", "temp", "wind", "press"
