@@ -141,3 +141,22 @@ def persistence_pairs(df: DataFrame, value: str = "pm25_mean", keys: Sequence[st
     """Each day whose series also has the previous calendar day, with the error of a persistence forecast."""
     lagged = calendar_lag(df.select(*keys, DATE, value), value, 1, keys, "_prev")
     return lagged.filter(F.col("_prev").isNotNull()).select(*keys, DATE, (F.col(value) - F.col("_prev")).alias("error"))
+
+
+def gaps(days: DataFrame, min_days: int = 1, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """Runs of consecutive calendar days missing between a series' present days.
+
+    ``days`` holds one row per present day.  Each present day is paired with
+    the next one; a jump of more than one day is a gap from the day after to
+    the day before.  Only gaps of at least ``min_days`` days are kept.
+    """
+    nxt = F.lead(DATE).over(_by_date(keys))
+    pairs = days.select(*keys, F.col(DATE).alias("_d"), nxt.alias("_next"))
+    length = F.datediff(F.col("_next"), F.col("_d")) - 1
+    found = pairs.filter(F.col("_next").isNotNull() & (length >= F.lit(min_days)))
+    return found.select(
+        *keys,
+        F.date_add(F.col("_d"), 1).alias("start_date"),
+        F.date_sub(F.col("_next"), 1).alias("end_date"),
+        length.cast("int").alias("n_days"),
+    )

@@ -115,3 +115,13 @@ def run_load_observation_files(spark: SparkSession, tables_dir: str, out_dir: st
     rejected = write_table(exports.rejected_files(records), job_path(spark, "load_observation_files", "rejected_files", out_dir))
     clean = exports.clean_records(records, rejected)
     return write_table(clean, job_path(spark, "load_observation_files", "observations", out_dir))
+
+
+def run_station_outages(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
+    """Outages per station: runs of days without any delivered row, between its first and last delivered day.
+
+    A day counts as delivered when any version of it arrived, complete or
+    not; the current version of each station-day is enough to know that.
+    """
+    days = latest_versions(read_table(spark, tables_dir, "daily_obs"), ["station_id", "date"]).select("station_id", "date")
+    return T.gaps(days, min_days)

@@ -18,6 +18,7 @@ SERIES_JOBS = {
     "persistence_baseline_errors": jobs.run_persistence_baseline_errors,
     "publish_clean_daily": jobs.run_publish_clean_daily,
     "upsert_daily_observations": jobs.run_upsert_daily_observations,
+    "station_outages": jobs.run_station_outages,
 }
 
 
@@ -92,3 +93,10 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, tmp_path):
     a = sorted(map(tuple, read_current(spark, once).collect()), key=repr)
     b = sorted(map(tuple, read_current(spark, split).collect()), key=repr)
     assert len(a) == len(b) and repr(a) == repr(b)
+
+
+def test_gaps_known_answer(spark):
+    df = spark.createDataFrame([(1, D(1)), (1, D(2)), (1, D(5)), (1, D(6)), (1, D(20)), (2, D(3))], "station_id long, date date")
+    got = sorted((r.station_id, r.start_date, r.end_date, r.n_days) for r in T.gaps(df).collect())
+    assert got == [(1, D(3), D(4), 2), (1, D(7), D(19), 13)]
+    assert [r.n_days for r in T.gaps(df, min_days=7).collect()] == [13]
