@@ -92,6 +92,29 @@ def delivery_audit(daily_obs: DataFrame, late_hours: float = 72.0) -> DataFrame:
     )
 
 
+def late_delivery_profile(daily_obs: DataFrame, late_hours: float = 72.0, accuracy: int = 10000) -> DataFrame:
+    """Per delivery batch (``source``): rows, share on time, approximate median and greatest delay in hours.
+
+    One partial aggregate per batch; the median comes from a mergeable
+    sketch (rank error at most rows / ``accuracy``), so a batch holding a
+    large share of all rows is reduced map-side and never collected.
+    """
+    hours = delay_micros(F.col(LOADED_AT), F.col(DATE)) / F.lit(3_600_000_000.0)
+    g = daily_obs.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(hours < F.lit(late_hours)).alias("_on_time"),
+        F.percentile_approx(hours, 0.5, accuracy).alias("median_delay_hours"),
+        F.max(hours).alias("max_delay_hours"),
+    )
+    return g.select(
+        "source",
+        "rows",
+        (F.col("_on_time") * F.lit(100.0) / F.col("rows")).alias("on_time_pct"),
+        "median_delay_hours",
+        "max_delay_hours",
+    )
+
+
 def station_reference_check(daily_obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct deliveries failing a registry check, with the first failing check."""
     rows = daily_obs.select(STATION, DATE, LOADED_AT, "city_code").dropDuplicates([STATION, DATE, LOADED_AT])

@@ -63,3 +63,8 @@ def run_latest_station_status(spark: SparkSession, tables_dir: str, as_of: str =
     daily = read_table(spark, tables_dir, "daily_obs")
     current = latest_versions(daily, COMPLETENESS_COLUMNS)
     return Q.latest_station_status(daily, current, read_table(spark, tables_dir, "stations"), as_of)
+
+
+def run_late_delivery_profile(spark: SparkSession, tables_dir: str, late_hours: float = 72.0) -> DataFrame:
+    """Per delivery batch: how late its rows arrived, to tune the on-time rule of the monitors."""
+    return Q.late_delivery_profile(read_table(spark, tables_dir, "daily_obs"), late_hours)

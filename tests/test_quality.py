@@ -91,3 +91,25 @@ def test_retry_buckets_match_a_plain_scan(spark):
             prev = r[2]
     assert {k: (v.replies, v.retries) for k, v in got.items()} == {k: tuple(v) for k, v in expected.items()}
     assert got[(8, dt.date(2024, 1, 1))].http_errors == 1
+
+
+def test_late_delivery_profile_against_numpy(spark, sf001):
+    import math
+
+    import numpy as np
+
+    from aqframe.sources.tables import read_table
+
+    got = {r.source: r for r in jobs.run_late_delivery_profile(spark, sf001).collect()}
+    pdf = read_table(spark, sf001, "daily_obs").select("source", "date", "loaded_at").toPandas()
+    pdf["hours"] = (pdf.loaded_at - pdf.date.astype("datetime64[ns]")).dt.total_seconds() / 3600.0
+    assert set(got) == set(pdf.source)
+    for source, g in list(pdf.groupby("source"))[:200]:
+        r = got[source]
+        h = np.sort(g.hours.to_numpy())
+        assert r.rows == len(h)
+        assert r.on_time_pct == pytest.approx(100.0 * (h < 72).sum() / len(h))
+        assert r.max_delay_hours == pytest.approx(h.max(), abs=1e-6)
+        target = math.ceil(0.5 * len(h))
+        ranks = [i + 1 for i, x in enumerate(h) if abs(x - r.median_delay_hours) < 1e-6]
+        assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(h))
