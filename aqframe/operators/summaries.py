@@ -173,3 +173,24 @@ def pm25_percentiles_approx(kept: DataFrame, accuracy: int = 10000) -> DataFrame
         F.percentile_approx("pm25_mean", [0.5, 0.98], accuracy).alias("_q"),
     )
     return g.select("city_code", "year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p98"))
+
+
+def rolling_exceedance_by_city(kept: DataFrame, stations: DataFrame, days: int = 365, guideline: float = GUIDELINE) -> DataFrame:
+    """Trailing share of station-days above the guideline per registry city and day.
+
+    Daily counts per city come from a partial aggregate; the trailing sums
+    run over one row per city-day (a calendar-day range frame), so a city
+    with many stations never puts its rows into one window partition.
+    """
+    rows = kept.select(STATION, DATE, "pm25_mean").join(stations.select(STATION, "city_code"), STATION, "inner")
+    daily = rows.groupBy("city_code", DATE).agg(F.count(F.lit(1)).alias("station_days"), _above(guideline).alias("_above"))
+    w = Window.partitionBy("city_code").orderBy(F.unix_date(F.col(DATE))).rangeBetween(-(days - 1), 0)
+    trailing_days = F.sum("station_days").over(w)
+    trailing_above = F.sum("_above").over(w)
+    return daily.select(
+        "city_code",
+        DATE,
+        "station_days",
+        trailing_days.alias("trailing_station_days"),
+        (trailing_above * F.lit(100.0) / trailing_days).alias("trailing_pct_above"),
+    )

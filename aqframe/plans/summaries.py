@@ -85,3 +85,9 @@ def run_worst_stations_by_city(spark: SparkSession, tables_dir: str, top: int =
 def run_pm25_percentiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 98th percentile of daily PM2.5 per city and year."""
     return S.pm25_percentiles_approx(clean_daily(spark, tables_dir, PM), accuracy)
+
+
+def run_rolling_exceedance_by_city(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
+    """Per city and day: share of station-days above 5 µg/m³ over the trailing year."""
+    kept = clean_daily(spark, tables_dir, PM)
+    return S.rolling_exceedance_by_city(kept, read_table(spark, tables_dir, "stations"), days)

@@ -15,6 +15,7 @@ SUMMARY_JOBS = {
     "health_band_counts": jobs.run_health_band_counts,
     "city_daily_composite": jobs.run_city_daily_composite,
     "worst_stations_by_city": jobs.run_worst_stations_by_city,
+    "rolling_exceedance_by_city": jobs.run_rolling_exceedance_by_city,
 }
 
 
