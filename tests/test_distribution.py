@@ -22,6 +22,7 @@ OPERATORS = {
     "sample": lambda kept: D.sample_rows(kept).select("station_id", "date"),
     "line_fits": lambda kept: D.line_fits(D.sample_rows(kept)),
     "correlations": lambda kept: D.correlation_matrix(kept),
+    "gaps": lambda kept: T.gaps(kept.select("station_id", "date")),
 }
 
 
