@@ -9,8 +9,10 @@ from aqframe.llm.best_fit import packed_matrix
 from aqframe.llm.bin_completion import packed_pieces
 from aqframe.llm.mixing import mix_sources
 from aqframe.llm.ngram_join import similar_documents
+from aqframe.llm.pivot_search import greatest_products
 from aqframe.llm.quality import RuleEnsemble, fit_rules, with_quality
 from aqframe.llm.tokens import tokenizer_path
+from aqframe.llm.vector_links import is_usable, similar_vectors
 from aqframe.sources.tables import read_table
 
 #: Tokenizer file and sequence length of the packing jobs.
@@ -80,3 +82,18 @@ def run_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = with_quality(docs, quality_rules(docs, spark, tables_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def run_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings with their near copies: links, group, and whether the group keeps this one."""
+    found = similar_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth embedding, in whole 256ths, against all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_usable(F.col("embedding"), allow_zero=True))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = greatest_products(vectors.where("id % 50 = 0"), vectors, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
