@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aqframe.llm.best_fit import packed_matrix
 from aqframe.llm.bin_completion import packed_pieces
+from aqframe.llm.license_notices import license_notices
 from aqframe.llm.mixing import mix_sources
 from aqframe.llm.ngram_join import similar_documents
 from aqframe.llm.pivot_search import greatest_products
@@ -97,3 +98,8 @@ def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").alias("id"), whole.alias("vector"))
     found = greatest_products(vectors.where("id % 50 = 0"), vectors, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def run_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_notices(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
