@@ -13,19 +13,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def varies(x: Column) -> Column:
+    """Whether an aggregated column holds two different values.
+
+    Merging partial sums leaves a constant column with a tiny variance, so
+    constancy is tested on the values themselves.
+    """
+    return F.min(x) < F.max(x)
+
+
 def safe_pearson(y: Column, x: Column) -> Column:
     """Pearson r as an aggregate; NULL when either side is constant."""
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
     denom = F.sqrt(sxx * syy)
-    return F.when(denom > 0, sxy / denom)
+    return F.when(varies(x) & varies(y) & (denom > 0), sxy / denom)
 
 
 def safe_slope(y: Column, x: Column) -> Column:
     """Least-squares slope of y on x as an aggregate; NULL for a constant x."""
     sxx = F.regr_sxx(y, x)
-    return F.when(sxx > 0, F.regr_sxy(y, x) / sxx)
+    return F.when(varies(x) & (sxx > 0), F.regr_sxy(y, x) / sxx)
 
 
 # Abramowitz and Stegun 7.1.26: erf(x) ≈ 1 − (a1 t + … + a5 t⁵) e^(−x²),

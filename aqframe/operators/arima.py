@@ -4,7 +4,9 @@ Hannan and Rissanen (1982): a long autoregression on the differenced series
 gives residuals that stand in for the unobserved shocks; the differenced
 series is then regressed on its own p lags and q lagged residuals.  Each
 later day gets a one-step forecast from the true history before it, with
-shocks updated recursively as the model's one-step errors.
+shocks updated recursively as the model's one-step errors.  A missing day after the
+training period is continued by the model's own forecast, never by a value that
+depends on later days.
 
 Each station's series is one group of ``applyInPandas`` (bounded by its
 calendar days); the fit is a pair of small least-squares problems.
@@ -43,33 +45,42 @@ def hannan_rissanen(z: np.ndarray, p: int, q: int, long_ar: int | None = None) -
     return beta[:p], beta[p:]
 
 
-def one_step_forecasts(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """One-step forecasts of y[t] from y[..t−1] for every t (NaN where history is too short)."""
+def one_step_forecasts(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, missing: np.ndarray | None = None) -> np.ndarray:
+    """One-step forecasts of y[t] from y[..t−1] for every t (NaN where history is too short).
+
+    Where ``missing`` is set, the forecast stands in for the value and the shock is zero.
+    """
+    y = y.copy()
     z = np.diff(y)
     p, q = len(phi), len(theta)
     eps = np.zeros_like(z)
     pred = np.full(len(y), np.nan)
     for t in range(len(z)):
+        z[t] = y[t + 1] - y[t]
         if t < max(p, q):
             continue
         zhat = float(phi @ z[t - p : t][::-1]) + float(theta @ eps[t - q : t][::-1])
-        eps[t] = z[t] - zhat
         pred[t + 1] = y[t] + zhat
+        if missing is not None and missing[t + 1]:
+            y[t + 1], z[t] = pred[t + 1], zhat
+        eps[t] = z[t] - zhat
     return pred
 
 
 def fit_station(pdf: pd.DataFrame, cutoff, p: int = 5, q: int = 2, min_train: int = 60) -> pd.DataFrame:
     pdf = pdf.sort_values("date").reset_index(drop=True)
     sid = pdf["station_id"].iloc[0]
-    train = pdf["date"] <= cutoff
+    filled = pdf["is_filled"].to_numpy(dtype=bool)
+    kept = np.flatnonzero((pdf["date"] <= cutoff).to_numpy() & ~filled)
+    train = pd.Series(np.arange(len(pdf)) <= (kept[-1] if len(kept) else -1))
     empty = pd.DataFrame(columns=["station_id", "kind", "date", "actual", "predicted", "term", "coef"])
     if int(train.sum()) < min_train:
         return empty
     y = pdf["value"].to_numpy(dtype=np.float64)
     ytrain = y[: int(train.sum())]
     phi, theta = hannan_rissanen(np.diff(ytrain), p, q)
-    pred = one_step_forecasts(y, phi, theta)
-    scored = (~train) & (~pdf["is_filled"].astype(bool))
+    pred = one_step_forecasts(y, phi, theta, filled & ~train.to_numpy())
+    scored = ~train & ~filled
     fc = pd.DataFrame(
         {"station_id": sid, "kind": "forecast", "date": pdf.loc[scored, "date"], "actual": y[scored.to_numpy()], "predicted": pred[scored.to_numpy()], "term": None, "coef": np.nan}
     )

@@ -74,9 +74,10 @@ def current_complete(
 ) -> DataFrame:
     """Latest version of each station-day, kept when complete.
 
-    ``columns`` lists the columns the caller needs besides the keys; the
-    completeness columns are always read.  A year range becomes a ``date``
-    range so that it reaches the Parquet scan.
+    ``columns`` lists the columns the caller needs besides the keys.
+    Completeness is tested on every delivered row and travels as one flag of the row that wins,
+    so measures that the caller does not use never cross the shuffle.  A year
+    range becomes a ``date`` range so that it reaches the Parquet scan.
     """
     df = daily_obs
     if start_year is not None or end_year is not None:
@@ -84,7 +85,9 @@ def current_complete(
     wanted = None
     if columns is not None:
         wanted = list(dict.fromkeys(list(columns) + COMPLETENESS_COLUMNS))
-    return drop_incomplete(latest_versions(df, wanted))
+        wanted.append("_complete")
+    flagged = df.withColumn("_complete", complete_condition())
+    return latest_versions(flagged, wanted).filter("_complete").drop("_complete")
 
 
 def filter_years(df: DataFrame, start: int | None = 2017, end: int | None = 2025, date_col: str = DATE) -> DataFrame:

@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
-from aqframe.functions.stats import normal_two_sided_p, safe_pearson
+from aqframe.functions.stats import normal_two_sided_p, safe_pearson, safe_slope, varies
 from aqframe.schema import CORRELATION_VARIABLES, DATE, SAMPLE_DRIVERS, SIGNIFICANCE_DRIVERS, STATION
 
 TARGET = "pm25_mean"
 
+# A correlation this close to 1 or -1 is an exact line up to rounding.
+EXACT_LINE = 1e-12
+
 
 def _moment_aggs(variables: Sequence[str], pairs) -> list:
     """Population variances and covariances: one mergeable aggregate per moment."""
-    aggs = [F.var_pop(F.col(v)).alias(f"_v_{v}") for v in variables]
+    aggs = [F.when(varies(F.col(v)), F.var_pop(F.col(v))).otherwise(F.lit(0.0)).alias(f"_v_{v}") for v in variables]
     aggs += [F.covar_pop(F.col(a), F.col(b)).alias(f"_c_{a}__{b}") for a, b in pairs]
     return aggs
 
@@ -71,12 +74,11 @@ def sample_rows(kept: DataFrame, n: int = 600, seed: int = 42, keys: Sequence[st
 
 
 def _line_aggs(y: Column, x: Column, i: int):
-    sxx = F.regr_sxx(y, x)
-    slope = F.when(sxx > 0, F.regr_sxy(y, x) / sxx)
+    slope = safe_slope(y, x)
     return [
         F.count(F.lit(1)).alias(f"_n{i}"),
         slope.alias(f"_s{i}"),
-        F.when(sxx > 0, F.avg(y) - slope * F.avg(x)).alias(f"_b{i}"),
+        (F.avg(y) - slope * F.avg(x)).alias(f"_b{i}"),
         safe_pearson(y, x).alias(f"_r{i}"),
         F.min(x).alias(f"_lo{i}"),
         F.max(x).alias(f"_hi{i}"),
@@ -122,7 +124,7 @@ def driver_significance(kept: DataFrame, drivers: Sequence[str] = SIGNIFICANCE_D
         *keys, "n", F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), _pearson(target, d).alias("r")) for d in drivers]))
     )
     r = F.col("r")
-    testable = r.isNotNull() & (F.abs(r) < 1) & (F.col("n") >= 4)
+    testable = r.isNotNull() & (F.abs(r) < 1 - EXACT_LINE) & (F.col("n") >= 4)
     z = F.when(testable, F.atanh(r) * F.sqrt(F.col("n") - F.lit(3)))
     p = F.when(testable, normal_two_sided_p(z))
     return long.select(*keys, "driver", "n", "r", z.alias("fisher_z"), p.alias("p_value"), F.when(testable, p < F.lit(alpha)).alias("significant"))
@@ -138,7 +140,8 @@ def _partial(corr: dict, i: str, j: str, given: tuple, eps: float) -> Column:
     rik = _partial(corr, i, k, rest, eps)
     rjk = _partial(corr, j, k, rest, eps)
     denom = (F.lit(1.0) - rik * rik) * (F.lit(1.0) - rjk * rjk)
-    return F.when(denom > F.lit(eps), (rij - rik * rjk) / F.sqrt(denom))
+    # Without a correlation with i or j, the control is constant given the others and adds nothing.
+    return F.when(rik.isNull() | rjk.isNull(), rij).when(denom > F.lit(eps), (rij - rik * rjk) / F.sqrt(denom))
 
 
 def partial_correlation(kept: DataFrame, x: str, y: str, controls: Sequence[str], min_rows: int = 6, eps: float = 1e-12, keys: Sequence[str] = (STATION,)) -> DataFrame:
@@ -203,7 +206,8 @@ def ols_fit(kept: DataFrame, target: str, regressors: Sequence[str], keys: Seque
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(c)).alias(f"_m{i}") for i, c in enumerate(cols)]
     for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
-        aggs.append(F.covar_pop(F.col(cols[i]), F.col(cols[j])).alias(f"_v{i}_{j}"))
+        both = varies(F.col(cols[i])) & varies(F.col(cols[j]))
+        aggs.append(F.when(both, F.covar_pop(F.col(cols[i]), F.col(cols[j]))).otherwise(F.lit(0.0)).alias(f"_v{i}_{j}"))
     stats = kept.groupBy(*keys).agg(*aggs)
     ship_package(kept.sparkSession)
     key_types = {f.name: f.dataType.simpleString() for f in kept.schema.fields if f.name in keys}

@@ -10,7 +10,8 @@ are not read or written.
 Merging is idempotent and order-free: the result of a merge is the latest
 version of every station-day over all rows ever merged, so merging a batch
 twice, or batches in any order, gives the same table.  If a merge stops
-half-way, running it again finishes it.
+while it swaps months in, the next one first merges what was staged, which
+holds those months whole.
 """
 
 from __future__ import annotations
@@ -64,8 +65,31 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     writer.parquet(path)
 
 
+def _unfinished(spark: SparkSession, path: str) -> list[str]:
+    """Completely staged months of merges that stopped before they were swapped in."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(_staging_root(path))
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    staged = [str(s.getPath()) for s in fs.listStatus(root) if s.isDirectory()]
+    return [s for s in staged if path_exists(spark, f"{s}/_SUCCESS") and not path_exists(spark, f"{s}_merged")]
+
+
+def _staging_root(path: str) -> str:
+    return f"{path.rstrip('/')}_staging"
+
+
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of delivered rows into the current table at ``path``."""
+    for staged in _unfinished(spark, path):
+        _merge(spark, path, _read_partitioned(spark, staged))
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged}_merged")
+        done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+    _merge(spark, path, batch)
+
+
+def _merge(spark: SparkSession, path: str, batch: DataFrame) -> None:
     batch = _with_partition(latest_versions(batch.select(*DAILY_COLUMNS)))
     if not path_exists(spark, path):
         _write(batch, path, dynamic=False)
@@ -79,7 +103,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     merged = _with_partition(latest_versions(stored.select(*DAILY_COLUMNS).unionByName(batch.select(*DAILY_COLUMNS))))
     # The table cannot be read and overwritten in one job, so the merged
     # months are staged first and then swapped in.
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     _write(merged, staging, dynamic=False)
     _write(_read_partitioned(spark, staging).select(*DAILY_COLUMNS, PARTITION), path, dynamic=True)
     _delete_own(spark, staging)

@@ -77,15 +77,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def state_scope(spark: SparkSession, folder: str, table: str, out_dir: str | None) -> str | None:
+    """What accumulated state is kept under besides its output folder.
+
+    A caller who names the output folder names the state: batches from any
+    input accumulate there.  Without one, state is kept per input, see :func:`input_version`.
+    """
+    return None if out_dir else input_version(spark, folder, table)
+
+
 def input_version(spark: SparkSession, folder: str, table: str) -> str:
-    """The input folder plus the modification time of one of its tables.
+    """The input folder, plus the modification time of a table that is one file.
 
     Used as the scope of accumulated state, so that state built from a
-    table is not mixed with a later, rewritten version of the same file.
+    table is not mixed with a later, rewritten version of the same file.  A table
+    stored as a folder grows by files and keeps its state.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory():
         return folder
     return f"{folder.rstrip('/')}@{fs.getFileStatus(hpath).getModificationTime()}"

@@ -9,7 +9,7 @@ from aqframe.operators import series as T
 from aqframe.operators.cleaning import calendar_parts, latest_versions, measured_only
 from aqframe.plans import current_table
 from aqframe.plans.daily import clean_daily
-from aqframe.plans.outputs import input_version, job_path, write_table
+from aqframe.plans.outputs import job_path, state_scope, write_table
 from aqframe.schema import DAILY_COLUMNS, FORECAST_FEATURES, MEASURES
 from aqframe.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def run_drop_incomplete_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_upsert_daily_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every delivered version into the current table, one row per station-day."""
-    path = job_path(spark, "upsert_daily_observations", "current", out_dir, scope=input_version(spark, tables_dir, "daily_obs"))
+    path = job_path(spark, "upsert_daily_observations", "current", out_dir, scope=state_scope(spark, tables_dir, "daily_obs", out_dir))
     current_table.merge_batch(spark, path, read_table(spark, tables_dir, "daily_obs"))
     return current_table.read_current(spark, path)
 
@@ -30,7 +30,7 @@ def run_publish_clean_daily(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the current complete table with calendar parts, partitioned by year."""
     kept = calendar_parts(clean_daily(spark, tables_dir, ["city_code"]))
     cols = ["station_id", "city_code", "date", "year", "month"] + MEASURES + ["sensor_count"]
-    path = job_path(spark, "publish_clean_daily", "daily_clean", out_dir)
+    path = job_path(spark, "publish_clean_daily", "daily_clean", out_dir, scope=None if out_dir else tables_dir)
     # Range-partitioned on (year, station, date): each task writes into few
     # year folders, and a year holding many rows is still split across tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,8 +9,8 @@ that is not a valid ``YYYY-MM-DD`` calendar date is rejected whole; in the
 accepted files a record with any missing field, in any column, is dropped.
 Repeated lines are kept.
 
-Plan: records are parsed by ``from_csv`` (standard double-quote rules) into
-positional fields and joined to their file's header on ``file_name``.  A
+Plan: headers and records are cut into cells by the same double-quote rules,
+however many columns a file has, and joined on ``file_name``.  A
 file is one station-year, so each file is a bounded group.  Rejected files
 are found in one grouped pass and removed with an anti-join.
 """
@@ -25,13 +25,13 @@ from aqframe.schema import MEASURES
 # Exact cell values that mean "missing" in the exports.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "#N/A", "-nan", "None", "n/a", "<NA>"]
 
-# Most fields a record may have; cells past this position are not read.
-MAX_FIELDS = 64
+# A comma and the cell after it: quoted, with quotes doubled inside, or plain.
+_CELL = r''',(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,]*|$)|[^,]*)'''
+_QUOTED = r'''^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'''
 
 OUTPUT_COLUMNS = ["station_code", "date", *MEASURES, "sensor_count", "year", "month", "row_index"]
 
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
 
 
 def _is_missing(v: Column) -> Column:
@@ -47,6 +47,23 @@ def _trim(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def csv_cells(line: Column) -> Column:
+    """The cells of one CSV line, as many as it has."""
+
+    def value(cell: Column) -> Column:
+        text = F.substr(cell, F.lit(2))
+        inner = F.replace(F.regexp_extract(text, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), F.concat(inner, F.regexp_extract(text, _QUOTED, 2))).otherwise(text)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(0)), value)
+
+
+def column_names(line: Column) -> Column:
+    """Trimmed header names; a repeated name gets its position added, so that no two are equal."""
+    names = F.transform(csv_cells(line), _trim)
+    return F.transform(names, lambda n, i: F.when(F.array_position(names, n) == i + 1, n).otherwise(F.concat(n, F.lit("#"), i.cast("string"))))
+
+
 def export_records(lines: DataFrame) -> DataFrame:
     """One row per record line: its file, line number and a header-name → cell map.
 
@@ -60,14 +77,13 @@ def export_records(lines: DataFrame) -> DataFrame:
     else:
         header = F.col("line_no") == 1
     headers = lines.filter(header).select(
-        "file_name", F.transform(F.split(_text(F.col("line")), ","), _trim).alias("names")
+        "file_name", column_names(_text(F.col("line"))).alias("names")
     )
     parsed = lines.filter(~header).select(
-        "file_name", "line_no", F.from_csv(_text(F.col("line")), _FIELDS_SCHEMA, {"quote": '"', "escape": '"'}).alias("f")
+        "file_name", "line_no", csv_cells(_text(F.col("line"))).alias("fields")
     )
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_FIELDS)])
     joined = parsed.join(headers, "file_name")
-    cells = F.slice(fields, 1, F.size("names"))
+    cells = F.transform("names", lambda _, i: F.get("fields", i))
     return joined.select("file_name", "line_no", F.map_from_arrays(F.col("names"), cells).alias("cells"))
 
 
@@ -101,6 +117,7 @@ def clean_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
         *[_cell(m).try_cast("double").alias(m) for m in MEASURES],
         F.coalesce(sc.try_cast("int"), sc.try_cast("double").try_cast("int")).alias("sensor_count"),
     )
+    typed = typed.dropna(subset=[*MEASURES, "sensor_count"])  # text where a number belongs
     typed = typed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     return index_by_date(typed)
 

@@ -28,8 +28,8 @@ from aqframe.functions.labels import classify_band
 from aqframe.operators.cleaning import complete_condition
 from aqframe.operators.quality import delay_micros
 from aqframe.plans import current_table
-from aqframe.plans.outputs import input_version, job_path, path_exists
-from aqframe.sources.tables import TABLE_SCHEMAS
+from aqframe.plans.outputs import input_version, is_folder, job_path, path_exists
+from aqframe.sources.tables import TABLE_SCHEMAS, table_path
 from aqframe.sources.weather import parse_replies
 
 LATE_AFTER_HOURS = 72
@@ -38,10 +38,15 @@ LATE_AFTER_HOURS = 72
 def stream_source(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table's Parquet files in ``folder``.
 
-    ``folder`` holds files named ``<table>.parquet`` or, for a landing
-    folder of deliveries, ``<table>*.parquet``.
+    ``folder`` holds the table as a folder ``<table>.parquet`` of part files, as a file of
+    that name or, for a landing folder of deliveries, as files ``<table>*.parquet``.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    stored = table_path(folder, table)
+    if is_folder(spark, stored):
+        folder, pattern = stored, "*.parquet"
+    else:
+        pattern = f"{table}*.parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -81,7 +86,7 @@ def run_stream_daily_loads(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert streamed deliveries into the current station-day table; late rows are never cut off."""
-    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    scope = None if out_dir else source_dir or input_version(spark, tables_dir, "daily_obs")
     path = job_path(spark, "stream_daily_loads", "current", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_daily_loads", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
@@ -130,7 +135,7 @@ def run_stream_exceedance_monitor(
     at the start of its date.  Per station-day the latest on-time version
     counts if complete.
     """
-    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    scope = None if out_dir else source_dir or input_version(spark, tables_dir, "daily_obs")
     updates = job_path(spark, "stream_exceedance_monitor", "updates", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_exceedance_monitor", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
@@ -168,7 +173,7 @@ def run_stream_band_alerts(
     load time), whose state is checkpointed, so an alert is never emitted
     twice across batches or restarts.
     """
-    scope = source_dir or input_version(spark, tables_dir, "daily_obs")
+    scope = None if out_dir else source_dir or input_version(spark, tables_dir, "daily_obs")
     alerts = job_path(spark, "stream_band_alerts", "alerts", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_band_alerts", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
@@ -216,7 +221,7 @@ def run_stream_weather_conditions(
     A reply arriving after a newer one never replaces it: the kept reply is
     the greatest by (request time, reply id), whatever the arrival order.
     """
-    scope = source_dir or input_version(spark, tables_dir, "weather_replies")
+    scope = None if out_dir else source_dir or input_version(spark, tables_dir, "weather_replies")
     updates = job_path(spark, "stream_weather_conditions", "updates", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_weather_conditions", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "weather_replies", max_files_per_trigger)

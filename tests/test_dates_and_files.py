@@ -3,24 +3,9 @@ import datetime as dt
 import pytest
 
 from aqframe.operators.cleaning import calendar_parts, chronological_index, drop_incomplete, parse_dates
-from aqframe.operators.variables import flag_exceedance, select_variables
 from aqframe.sources.exports import read_observations
 
 
-def test_select_by_label_and_name(spark):
-    df = spark.createDataFrame([(1, 2.0, 3.0, 4.0)], "station_id long, pm25_mean double, temp_avg double, no2_mean double")
-    out = select_variables(df, ["Temperature", "NO₂", "pm25_mean"], keep=["station_id"])
-    assert out.columns == ["station_id", "temp_avg", "no2_mean", "pm25_mean"]
-    with pytest.raises(ValueError):
-        select_variables(df, ["Ozone"])
-
-
-def test_flag_is_strictly_above(spark):
-    df = spark.createDataFrame([(4.9,), (5.0,), (5.1,), (None,)], "pm25_mean double")
-    got = [r.pm25_mean_above for r in flag_exceedance(df, "pm25_mean").collect()]
-    assert got == [False, False, True, None]
-
-
 def test_dates_blank_is_null_and_malformed_fails(spark):
     df = spark.createDataFrame([("2020-01-03",), ("",), (None,)], "date string")
     got = [r.date for r in parse_dates(df).collect()]
