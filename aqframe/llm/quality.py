@@ -103,7 +103,8 @@ def fit_rules(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     measured = with_statistics(texts, "text", "stats").select("id", "stats").join(known, "id")
     features = array_to_vector(F.array(*[F.col(f"stats.{name}") for name in STATISTICS]))
-    training = measured.select("stats", "label", features.alias("features")).persist()
+    # The sample is small and read once per step of both fits, so few partitions save most of their time.
+    training = measured.select("stats", "label", features.alias("features")).repartition(4).persist()
     try:
         kinds = [r["label"] for r in training.select("label").distinct().collect()]
         if len(kinds) < 2:
@@ -111,8 +112,10 @@ def fit_rules(
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=11).fit(training)
         rules = sorted(set().union(*(tree_rules(tree.toDebugString) for tree in forest.trees)), key=str)
         held = array_to_vector(F.array(*[rule.column("stats") for rule in rules]))
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=100)
-        fitted = lasso.fit(training.select("label", held.alias("features")))
+        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=25, tol=1e-4)
+        weighed = training.select("label", held.alias("features")).persist()
+        fitted = lasso.fit(weighed)
+        weighed.unpersist()
     finally:
         training.unpersist()
     weights = fitted.coefficients.toArray().tolist()
