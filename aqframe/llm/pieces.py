@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from aqframe.executors import ship_package
 
 #: Characters of text per packing group: some thousands of sequences, and tens of megabytes of ids in one task.
-GROUP_CHARS = 32_000_000
+GROUP_CHARS = 16_000_000
 
 #: Bytes of ids per batch that leaves a worker.
 _BATCH_BYTES = 16 << 20
