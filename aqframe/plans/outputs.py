@@ -1,11 +1,11 @@
 """Where jobs write their tables.
 
 Jobs write to a shared folder that every executor can reach.  The folder is,
-in order: the ``out_dir`` argument, the session setting ``aqframe.output.dir``,
-an ``aqframe`` folder under the cluster's ``spark.checkpoint.dir``, or one
-under the session's table warehouse (``spark.sql.warehouse.dir``).  All of
-these are shared locations on a cluster; the library never falls back to a
-machine-local temporary folder.
+in order: the ``out_dir`` argument, the setting ``spark.aqframe.output.dir`` (or
+``aqframe.output.dir`` set in the session), an ``aqframe`` folder under the
+cluster's ``spark.checkpoint.dir``, or one under the session's table warehouse
+(``spark.sql.warehouse.dir``).  The warehouse is a folder of one machine unless it is
+configured, so on a cluster a local one is refused.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_SETTING = "aqframe.output.dir"
+#: ``--conf`` passes on only settings that start with "spark."; the short name can be set in a session.
+OUTPUT_SETTINGS = ("spark.aqframe.output.dir", "aqframe.output.dir")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -27,20 +28,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    configured = spark.conf.get(OUTPUT_SETTING, None)
+    configured = next(filter(None, (spark.conf.get(name, None) for name in OUTPUT_SETTINGS)), None)
     if configured:
         return configured.rstrip("/")
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/aqframe"
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    if warehouse and (runs_on_one_machine(spark) or not _is_local(spark, warehouse)):
         return warehouse.rstrip("/") + "/aqframe"
     raise RuntimeError(
-        f"no output location: pass out_dir, set {OUTPUT_SETTING} or spark.checkpoint.dir to a shared folder"
+        f"no output location: pass out_dir, set {OUTPUT_SETTINGS[0]} or spark.checkpoint.dir to a shared folder"
     )
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def _is_local(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getScheme() == "file"
+
+
 def source_scope(source: str) -> str:
     """A short, stable name for an input location.
 
@@ -51,6 +62,7 @@ def source_scope(source: str) -> str:
 
 
 def job_path(spark: SparkSession, job: str, table: str, out_dir: str | None = None, scope: str | None = None) -> str:
+    """Where a job keeps a table.  ``scope`` names its input, so that results of different inputs lie apart."""
     base = f"{output_root(spark, out_dir)}/{job}"
     if scope:
         base = f"{base}/{source_scope(scope)}"

@@ -8,25 +8,22 @@ Sinks are written per micro-batch in an idempotent way:
   with a dynamic partition overwrite, so a replayed batch replaces its own
   earlier attempt.
 
-Per-key state (station-year exceedance, station weather) lives in Spark's
-checkpointed state store via ``applyInPandasWithState``; the state of a key
-is bounded (a station-year holds at most 366 days; a station's weather
-state is a handful of numbers).
+Running results (a station-day's latest version, a station's latest weather) are
+streaming aggregates: rows are combined before the shuffle, and the
+checkpointed state store holds a few numbers per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aqframe.executors import ship_package
 from aqframe.functions.labels import classify_band
 from aqframe.operators.cleaning import complete_condition
-from aqframe.operators.quality import delay_micros
+from aqframe.operators.quality import delay_micros, latest_ok_reply
 from aqframe.plans import current_table
 from aqframe.plans.outputs import input_version, is_folder, job_path, path_exists
 from aqframe.sources.tables import TABLE_SCHEMAS, table_path
@@ -100,30 +97,22 @@ def run_stream_daily_loads(
 
 # ---------------------------------------------------------- exceedance monitor
 
-EXCEEDANCE_OUT = "station_id long, year int, n_days long, days_above long, late_rows long"
-EXCEEDANCE_STATE = "days array<int>, loaded array<long>, counted array<boolean>, above array<boolean>, late long"
-
-
-def _exceedance_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per station-year: keep each day's latest on-time version and count late rows."""
-    station_id, year = key
-    days: dict[int, tuple[int, bool, bool]] = {}
-    late = 0
-    if state.exists:
-        d, lo, c, a, late = state.get
-        days = {int(x): (int(y), bool(z), bool(w)) for x, y, z, w in zip(d, lo, c, a)}
-    for pdf in batches:
-        late += int(pdf["late"].sum())
-        on_time = pdf[~pdf["late"]]
-        for day, loaded, counted, above in zip(on_time["day"], on_time["loaded"], on_time["counted"], on_time["above"]):
-            prev = days.get(int(day))
-            if prev is None or int(loaded) > prev[0]:
-                days[int(day)] = (int(loaded), bool(counted), bool(above))
-    keys = sorted(days)
-    state.update(([k for k in keys], [days[k][0] for k in keys], [days[k][1] for k in keys], [days[k][2] for k in keys], late))
-    n = sum(1 for v in days.values() if v[1])
-    above = sum(1 for v in days.values() if v[1] and v[2])
-    yield pd.DataFrame({"station_id": [station_id], "year": [year], "n_days": [n], "days_above": [above], "late_rows": [late]})
+def on_time_days(deliveries: DataFrame, guideline: float = 5.0) -> DataFrame:
+    """Per station-day: the verdict on its latest on-time version, and the late rows.
+
+    ``verdict`` is 0 for an incomplete version, 1 for a complete one and 2 for a
+    complete one above the guideline; it is null where every row was late.
+    """
+    is_late = delay_micros(F.col("loaded_at"), F.col("date")) >= F.lit(LATE_AFTER_HOURS * 3_600_000_000)
+    above = F.coalesce(F.col("pm25_mean") > F.lit(guideline), F.lit(False))
+    rows = deliveries.select(
+        "station_id",
+        "date",
+        is_late.alias("late"),
+        F.when(~is_late, F.unix_micros("loaded_at")).alias("loaded"),
+        F.when(~complete_condition(), 0).when(above, 2).otherwise(1).alias("verdict"),
+    )
+    return rows.groupBy("station_id", "date").agg(F.max_by("verdict", "loaded").alias("verdict"), F.count_if("late").alias("late_rows"))
 
 
 def run_stream_exceedance_monitor(
@@ -139,20 +128,13 @@ def run_stream_exceedance_monitor(
     updates = job_path(spark, "stream_exceedance_monitor", "updates", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_exceedance_monitor", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "daily_obs", max_files_per_trigger)
-    flagged = source.select(
-        "station_id",
-        F.year("date").alias("year"),
-        F.unix_date("date").alias("day"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        (delay_micros(F.col("loaded_at"), F.col("date")) >= F.lit(LATE_AFTER_HOURS * 3_600_000_000)).alias("late"),
-        complete_condition().alias("counted"),
-        F.coalesce(F.col("pm25_mean") > F.lit(guideline), F.lit(False)).alias("above"),
-    )
-    stateful = flagged.groupBy("station_id", "year").applyInPandasWithState(
-        _exceedance_update, EXCEEDANCE_OUT, EXCEEDANCE_STATE, "update", GroupStateTimeout.NoTimeout
+    run_to_end(on_time_days(source, guideline), lambda b, i: write_batch(b, updates, i), ckpt, mode="update")
+    days = latest_per_key(updates, spark, ["station_id", "date"], ["station_id", "date", "verdict", "late_rows"])
+    latest = days.groupBy("station_id", F.year("date").alias("year")).agg(
+        F.count_if(F.col("verdict") > 0).alias("n_days"),
+        F.count_if(F.col("verdict") == 2).alias("days_above"),
+        F.sum("late_rows").alias("late_rows"),
     )
-    run_to_end(stateful, lambda b, i: write_batch(b, updates, i), ckpt, mode="update")
-    latest = latest_per_key(updates, spark, ["station_id", "year"], ["station_id", "year", "n_days", "days_above", "late_rows"])
     late = latest.groupBy("station_id").agg(F.sum("late_rows").alias("late_rows"))
     late.write.mode("overwrite").parquet(job_path(spark, "stream_exceedance_monitor", "late_rows", out_dir, scope=scope))
     result = latest.filter(F.col("n_days") > 0).select(
@@ -189,30 +171,6 @@ def run_stream_band_alerts(
 
 # ----------------------------------------------------------- weather conditions
 
-WEATHER_OUT = "station_id long, replies long, ok_replies long, last_ok_reply_id long, last_ok_at_us long, temp double, wind double, press double"
-WEATHER_STATE = "replies long, ok_replies long, last_ok_reply_id long, last_ok_at_us long, temp double, wind double, press double"
-
-
-def _weather_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per station: reply counts and the usable reply with the greatest (request time, reply id)."""
-    (station_id,) = key
-    replies, ok_replies, rid, at, temp, wind, press = state.get if state.exists else (0, 0, None, None, None, None, None)
-    for pdf in batches:
-        replies += len(pdf)
-        ok = pdf[pdf["ok"]]
-        ok_replies += len(ok)
-        if len(ok):
-            best = ok.sort_values(["at_us", "reply_id"]).iloc[-1]
-            cand = (int(best["at_us"]), int(best["reply_id"]))
-            if at is None or cand > (int(at), int(rid)):
-                rid, at = cand[1], cand[0]
-                temp, wind, press = float(best["temp"]), float(best["wind"]), float(best["press"])
-    state.update((replies, ok_replies, rid, at, temp, wind, press))
-    yield pd.DataFrame(
-        {"station_id": [station_id], "replies": [replies], "ok_replies": [ok_replies], "last_ok_reply_id": [rid], "last_ok_at_us": [at], "temp": [temp], "wind": [wind], "press": [press]}
-    )
-
-
 def run_stream_weather_conditions(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -225,20 +183,8 @@ def run_stream_weather_conditions(
     updates = job_path(spark, "stream_weather_conditions", "updates", out_dir, scope=scope)
     ckpt = job_path(spark, "stream_weather_conditions", "_checkpoint", out_dir, scope=scope)
     source = stream_source(spark, source_dir or tables_dir, "weather_replies", max_files_per_trigger)
-    parsed = parse_replies(source).select(
-        "station_id", "reply_id", F.unix_micros("requested_at").alias("at_us"), "ok", "temp", "wind", "press"
-    )
-    stateful = parsed.groupBy("station_id").applyInPandasWithState(_weather_update, WEATHER_OUT, WEATHER_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_to_end(stateful, lambda b, i: write_batch(b, updates, i), ckpt, mode="update")
-    latest = latest_per_key(updates, spark, ["station_id"], ["station_id", "replies", "ok_replies", "last_ok_reply_id", "last_ok_at_us", "temp", "wind", "press"])
-    return latest.select(
-        "station_id",
-        "replies",
-        "ok_replies",
-        "last_ok_reply_id",
-        F.timestamp_micros("last_ok_at_us").alias("last_ok_at"),
-        "temp",
-        "wind",
-        "press",
-    )
-
+    running = latest_ok_reply(parse_replies(source)).select("station_id", "replies", "ok_replies", "_last.*")
+    run_to_end(running, lambda b, i: write_batch(b, updates, i), ckpt, mode="update")
+    values = ["replies", "ok_replies", "reply_id", "requested_at", "temp", "wind", "press"]
+    latest = latest_per_key(updates, spark, ["station_id"], ["station_id", *values])
+    return latest.withColumnsRenamed({"reply_id": "last_ok_reply_id", "requested_at": "last_ok_at"})
