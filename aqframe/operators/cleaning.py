@@ -125,8 +125,3 @@ def chronological_index(df: DataFrame, keys: Sequence[str] = (STATION,), date_co
     """Number each series' rows from 0 in date order; repeats are kept."""
     w = Window.partitionBy(*keys).orderBy(F.col(date_col))
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-
-
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Drop exact repeats: all columns equal, null equal to null, NaN to NaN."""
-    return df.dropDuplicates()

@@ -54,6 +54,14 @@ def forecast_errors(predictions: DataFrame) -> DataFrame:
     return scored_rows(predictions).groupBy(STATION, "model").agg(*_error_aggs())
 
 
+def on_shared_days(predictions: DataFrame) -> DataFrame:
+    """The rows of the station-days that every model forecast, so that errors compare like with like."""
+    scored = scored_rows(predictions).filter("predicted is not null and actual is not null")
+    models = scored.select("model").distinct().count()
+    shared = scored.groupBy(STATION, "date").agg(F.size(F.collect_set("model")).alias("_models")).filter(F.col("_models") == models)
+    return scored.join(shared.drop("_models"), [STATION, "date"], "left_semi")
+
+
 def leaderboard(predictions: DataFrame) -> DataFrame:
     """Models ranked by pooled RMSE, with skill against the baseline and labels.
 

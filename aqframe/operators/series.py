@@ -107,6 +107,20 @@ def lookback_windows(rows: DataFrame, lookback: int = 60, features: Sequence[str
     )
 
 
+def trailing_windows(df: DataFrame, features: Sequence[str], lookback: int, since: str, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """For each row dated ``since`` or later, its features and those of the ``lookback - 1`` rows before it, oldest first.
+
+    Rows with a shorter history give none.  Rows too old for any window are dropped before windows are built.
+    """
+    old = F.col(DATE) < F.lit(since).cast("date")
+    age = F.sum(old.cast("int")).over(Window.partitionBy(*keys).orderBy(F.desc(DATE)))
+    needed = df.withColumn("_age", age).filter(F.col("_age") < lookback)
+    row = F.array(*[F.col(f).cast("double") for f in features])
+    window = F.collect_list(row).over(_by_date(keys).rowsBetween(1 - lookback, 0))
+    built = needed.select(*keys, DATE, window.alias("window"))
+    return built.filter(~old & (F.size("window") == lookback))
+
+
 def high_runs(df: DataFrame, value: str = "pm25_mean", threshold: float = 15.0, min_days: int = 3, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Maximal runs of consecutive calendar days above a threshold.
 

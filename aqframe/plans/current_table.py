@@ -90,13 +90,14 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
 
 
 def _merge(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    touched = _with_partition(batch.select("date")).select(PARTITION).distinct()
     batch = _with_partition(latest_versions(batch.select(*DAILY_COLUMNS)))
     if not path_exists(spark, path):
         _write(batch, path, dynamic=False)
         return
     # Months are few per batch (one per observation month touched), so the
     # list is small whatever the batch size.
-    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    months = [r[0] for r in touched.collect()]
     if not months:
         return
     stored = _read_partitioned(spark, path).filter(F.col(PARTITION).isin(months))

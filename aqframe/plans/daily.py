@@ -37,5 +37,6 @@ def clean_daily_stored(
     the delivered rows are scanned and reduced to their latest versions
     once, and lineage starts at the written files.
     """
-    path = job_path(spark, job, "clean_rows", out_dir, scope=tables_dir)
-    return write_table(clean_daily(spark, tables_dir, columns, start_year, end_year), path)
+    path = job_path(spark, job, "clean_rows", out_dir, scope=f"{tables_dir} {start_year}-{end_year}")
+    kept = clean_daily(spark, tables_dir, columns, start_year, end_year)
+    return write_table(kept.select("station_id", "date", *columns) if columns else kept, path)

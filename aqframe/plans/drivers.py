@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aqframe.operators import adjusted_trend
 from aqframe.operators import drivers as D
 from aqframe.plans.daily import clean_daily, clean_daily_stored
 from aqframe.plans.outputs import job_path, write_table
@@ -35,7 +36,7 @@ def run_drivers_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Correlation matrix of eight variables per station; sampled line fits written alongside."""
     kept = clean_daily_stored(spark, tables_dir, "drivers_report", CORRELATION_VARIABLES, out_dir=out_dir)
     fits = D.line_fits(D.sample_rows(kept).select(*SAMPLE_COLUMNS), SAMPLE_DRIVERS)
-    write_table(fits.select("station_id", "driver", "n", "slope", "intercept", "r"), job_path(spark, "drivers_report", "driver_line_fit", out_dir))
+    write_table(fits.select("station_id", "driver", "n", "slope", "intercept", "r"), job_path(spark, "drivers_report", "driver_line_fit", out_dir, None if out_dir else tables_dir))
     return D.correlation_matrix(kept, CORRELATION_VARIABLES)
 
 
@@ -55,3 +56,8 @@ def run_driver_significance(spark: SparkSession, tables_dir: str, alpha: float =
     """Signed correlation of PM2.5 with each driver per station and its Fisher z test."""
     kept = clean_daily(spark, tables_dir, MEASURES)
     return D.driver_significance(kept, alpha=alpha)
+
+
+def run_weather_adjusted_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly PM2.5 per station without the effects of weather and season, to tell improvement from a windy year."""
+    return adjusted_trend.weather_adjusted_trend(clean_daily(spark, tables_dir, ["pm25_mean", *adjusted_trend.WEATHER]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aqframe.operators import quality as Q
 from aqframe.operators.cleaning import latest_versions
+from aqframe.operators.revisions import ratification_impact
 from aqframe.plans.outputs import job_path, write_table
 from aqframe.schema import COMPLETENESS_COLUMNS
 from aqframe.sources.tables import read_table
@@ -29,7 +30,7 @@ def run_station_reference_check(spark: SparkSession, tables_dir: str, out_dir: s
     The failing rows are written to a quarantine table and returned from it.
     """
     failing = Q.station_reference_check(read_table(spark, tables_dir, "daily_obs"), read_table(spark, tables_dir, "stations"))
-    return write_table(failing, job_path(spark, "station_reference_check", "quarantine", out_dir))
+    return write_table(failing, job_path(spark, "station_reference_check", "quarantine", out_dir, scope=None if out_dir else tables_dir))
 
 
 def run_validate_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +69,8 @@ def run_latest_station_status(spark: SparkSession, tables_dir: str, as_of: str =
 def run_late_delivery_profile(spark: SparkSession, tables_dir: str, late_hours: float = 72.0) -> DataFrame:
     """Per delivery batch: how late its rows arrived, to tune the on-time rule of the monitors."""
     return Q.late_delivery_profile(read_table(spark, tables_dir, "daily_obs"), late_hours)
+
+
+def run_ratification_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How revisions changed each station-year's mean and exceedance, and which yearly alerts they turned."""
+    return ratification_impact(read_table(spark, tables_dir, "daily_obs"))

@@ -47,9 +47,10 @@ def run_trends_report(
     """
     if not 7 <= n <= 90:
         raise ValueError("rolling window must be 7 to 90 rows")
+    scope = None if out_dir else f"{tables_dir} {start}-{end}"
     kept = clean_daily_stored(spark, tables_dir, "trends_report", ["pm25_mean"], start, end, out_dir).select("station_id", "date", "pm25_mean")
-    write_table(decompose_rows(kept), job_path(spark, "trends_report", "stl_decompose", out_dir))
-    write_table(S.exceedance_by_year(kept), job_path(spark, "trends_report", "exceedance_by_year", out_dir))
+    write_table(decompose_rows(kept), job_path(spark, "trends_report", "stl_decompose", out_dir, scope))
+    write_table(S.exceedance_by_year(kept), job_path(spark, "trends_report", "exceedance_by_year", out_dir, scope))
     return T.rolling_mean(kept, "pm25_mean", n)
 
 
@@ -59,10 +60,11 @@ def run_overview_report(spark: SparkSession, tables_dir: str, guideline: float =
     Writes alongside it the annual means, the monthly climatology and the
     model comparison table.
     """
+    scope = None if out_dir else tables_dir
     kept = clean_daily_stored(spark, tables_dir, "overview_report", PM, out_dir=out_dir)
-    write_table(S.annual_mean(kept, guideline), job_path(spark, "overview_report", "annual_mean_pm25", out_dir))
-    write_table(S.monthly_climatology(kept), job_path(spark, "overview_report", "monthly_climatology", out_dir))
-    write_table(model_comparison(spark, read_table(spark, tables_dir, "model_metrics")), job_path(spark, "overview_report", "model_comparison", out_dir))
+    write_table(S.annual_mean(kept, guideline), job_path(spark, "overview_report", "annual_mean_pm25", out_dir, scope))
+    write_table(S.monthly_climatology(kept), job_path(spark, "overview_report", "monthly_climatology", out_dir, scope))
+    write_table(model_comparison(spark, read_table(spark, tables_dir, "model_metrics")), job_path(spark, "overview_report", "model_comparison", out_dir, scope))
     per_year = kept.groupBy("station_id", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("pm25_mean") > F.lit(guideline)).alias("above"),

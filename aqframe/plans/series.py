@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqframe.operators import backfill
 from aqframe.operators import series as T
 from aqframe.operators.cleaning import calendar_parts, latest_versions, measured_only
 from aqframe.plans import current_table
@@ -90,19 +91,6 @@ def run_persistence_baseline_errors(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
-def run_trends_rolling(spark: SparkSession, tables_dir: str, start: int = 2017, end: int = 2025, n: int = 30) -> DataFrame:
-    """Trailing rolling mean of PM2.5 over ``n`` rows within a year range."""
-    if not 7 <= n <= 90:
-        raise ValueError("rolling window must be 7 to 90 rows")
-    kept = clean_daily(spark, tables_dir, ["pm25_mean"], start, end).select("station_id", "date", "pm25_mean")
-    return T.rolling_mean(kept, "pm25_mean", n)
-
-
-def latest_delivery_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of every station-day, complete or not."""
-    return latest_versions(read_table(spark, tables_dir, "daily_obs"))
-
-
 def run_load_observation_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw CSV export lines into the typed, cleaned, indexed observation table.
 
@@ -111,10 +99,11 @@ def run_load_observation_files(spark: SparkSession, tables_dir: str, out_dir: st
     """
     from aqframe.sources import exports
 
+    scope = None if out_dir else tables_dir
     records = exports.export_records(read_table(spark, tables_dir, "obs_files"))
-    rejected = write_table(exports.rejected_files(records), job_path(spark, "load_observation_files", "rejected_files", out_dir))
+    rejected = write_table(exports.rejected_files(records), job_path(spark, "load_observation_files", "rejected_files", out_dir, scope))
     clean = exports.clean_records(records, rejected)
-    return write_table(clean, job_path(spark, "load_observation_files", "observations", out_dir))
+    return write_table(clean, job_path(spark, "load_observation_files", "observations", out_dir, scope))
 
 
 def run_station_outages(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
@@ -125,3 +114,21 @@ def run_station_outages(spark: SparkSession, tables_dir: str, min_days: int = 1)
     """
     days = latest_versions(read_table(spark, tables_dir, "daily_obs"), ["station_id", "date"]).select("station_id", "date")
     return T.gaps(days, min_days)
+
+
+def run_backfill_from_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily table with the days that deliveries lack, or left incomplete, taken from the raw exports.
+
+    Export rows without a single matching station, and station-days whose export
+    rows differ, are left out and listed in tables of their own.
+    """
+
+    def stored(rows: DataFrame, table: str) -> DataFrame:
+        return write_table(rows, job_path(spark, "backfill_from_exports", table, out_dir, None if out_dir else tables_dir))
+
+    exported = run_load_observation_files(spark, tables_dir, out_dir)
+    matched, unmatched = backfill.match_stations(exported, read_table(spark, tables_dir, "stations"))
+    stored(unmatched, "unmatched_rows")
+    usable, conflicts = backfill.agreed_days(matched)
+    stored(conflicts, "conflicting_days")
+    return stored(backfill.backfilled(clean_daily(spark, tables_dir), usable), "daily_complete")

@@ -7,6 +7,7 @@ from tests.helpers import check_against_sql
 QUALITY_JOBS = {
     "data_completeness": jobs.run_data_completeness,
     "delivery_audit": jobs.run_delivery_audit,
+    "ratification_impact": jobs.run_ratification_impact,
     "station_reference_check": jobs.run_station_reference_check,
     "validate_scenarios": jobs.run_validate_scenarios,
     "parse_weather_replies": jobs.run_parse_weather_replies,
