@@ -9,6 +9,7 @@ expression, so a score can be read, reviewed and applied without the model.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -101,7 +102,8 @@ def fit_rules(
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    measured = with_statistics(texts, "text", "stats").select("id", "stats").join(known, "id")
+    # The labels that are left are bounded by max_rows, so they go to the texts; others are never measured.
+    measured = with_statistics(texts.join(F.broadcast(known), "id"), "text", "stats", keep=["label"])
     features = array_to_vector(F.array(*[F.col(f"stats.{name}") for name in STATISTICS]))
     # The sample is small and read once per step of both fits, so few partitions save most of their time.
     training = measured.select("stats", "label", features.alias("features")).repartition(4).persist()
@@ -123,11 +125,11 @@ def fit_rules(
     return RuleEnsemble(float(fitted.intercept), kept)
 
 
-def with_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", into: str = "score") -> DataFrame:
+def with_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", into: str = "score", keep: Sequence[str] | None = None) -> DataFrame:
     """Documents with the probability that their text is good.
 
     Null, empty and very long texts are scored like any other; all rows and
-    other columns are kept, but for one named ``into``, which is replaced.
+    the columns in ``keep`` (all, if None) are kept, but for one named ``into``, which is replaced.
     """
     stats = next(name for n in range(len(docs.columns) + 1) if (name := f"stats_{n}") not in docs.columns)
-    return with_statistics(docs, text_col, stats).withColumn(into, ensemble.score(stats)).drop(stats)
+    return with_statistics(docs, text_col, stats, keep).withColumn(into, ensemble.score(stats)).drop(stats)

@@ -80,7 +80,7 @@ def quality_rules(docs: DataFrame, spark: SparkSession, tables_dir: str) -> Rule
 def run_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = with_quality(docs, quality_rules(docs, spark, tables_dir))
+    scored = with_quality(docs, quality_rules(docs, spark, tables_dir), keep=["doc_id"])
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 

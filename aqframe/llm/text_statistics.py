@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,8 @@ STATISTICS = {
 
 def text_statistics(texts: Iterable[str | None]) -> Iterator[tuple[float, ...]]:
     """The values of :data:`STATISTICS` for each text."""
-    texts = list(texts)
-    for text, words in zip(texts, word_fingerprints(texts), strict=True):
+    texts, read = tee(texts)
+    for text, words in zip(texts, word_fingerprints(read), strict=True):
         n = len(words)
         if n == 0:
             yield (0.0,) * len(STATISTICS)
@@ -70,17 +71,22 @@ def text_statistics(texts: Iterable[str | None]) -> Iterator[tuple[float, ...]]:
         )
 
 
-def with_statistics(docs: DataFrame, text_col: str, into: str) -> DataFrame:
-    """Documents with a struct column of their text's statistics; other columns pass unchanged."""
+#: Rows per batch that leaves a worker.
+_BATCH_ROWS = 1_000
+
+
+def with_statistics(docs: DataFrame, text_col: str, into: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Documents with a struct column of their text's statistics; the columns in ``keep`` (all, if None) pass unchanged."""
     ship_package(docs.sparkSession)
     docs = docs.drop(into)
-    place = docs.columns.index(text_col)
+    kept = [name for name in docs.columns if keep is None or name in keep]
+    place, passed = docs.columns.index(text_col), [docs.columns.index(name) for name in kept]
     fields = T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, _BATCH_ROWS)):
             rows = np.array(list(text_statistics(v.as_py() for v in batch.column(place)))).reshape(-1, len(STATISTICS))
             held = pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names=list(STATISTICS))
-            yield pa.RecordBatch.from_arrays([*batch.columns, held], names=[*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, passed), held], names=[*kept, into])
 
-    return docs.mapInArrow(measure, T.StructType([*docs.schema.fields, T.StructField(into, fields)]))
+    return docs.mapInArrow(measure, T.StructType([*(docs.schema[name] for name in kept), T.StructField(into, fields)]))
