@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
@@ -113,23 +113,21 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size, 128-bit digest, and the set itself (if small) and its block keys."""
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: set size, 128-bit digest, and the set itself if it is small."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, small, blocks = [], [], [], []
+            sizes, digests, small = [], [], []
             for s in shingle_sets((v.as_py() for v in batch.column(1)), width):
                 sizes.append(len(s))
                 digests.append((mix(s).sum(dtype=U64), mix(s ^ U64(0x5851F42D4C957F2D)).sum(dtype=U64)))
                 small.append(s.tobytes() if len(s) < SMALL_LIMIT else None)
-                blocks.append(block_keys(s, percent).tobytes() if len(s) else None)
             digest = np.array(digests, dtype=U64).reshape(-1, 2)
             columns = [batch.column(0), pa.array(sizes, pa.int32()), _signed(digest[:, 0]), _signed(digest[:, 1])]
-            columns += [pa.array(small, pa.binary()), pa.array(blocks, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "d1", "d2", "small", "blocks"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(small, pa.binary())], names=["id", "n", "d1", "d2", "small"])
 
-    return docs.mapInArrow(sketch, "id bigint, n int, d1 bigint, d2 bigint, small binary, blocks binary")
+    return docs.mapInArrow(sketch, "id bigint, n int, d1 bigint, d2 bigint, small binary")
 
 
 def _least_with(value: Column) -> Column:
@@ -157,19 +155,18 @@ def _small_links(sets: DataFrame, percent: int) -> DataFrame:
     return listed.join(least, ["key", "common"]).where(linked).select("id", F.col("least.id").alias("other"))
 
 
-def _block_candidates(sets: DataFrame) -> DataFrame:
-    """Pairs that join all sets with an equal block: each with the smallest id on the block's list."""
+def _block_candidates(docs: DataFrame, width: int, percent: int, least: int) -> DataFrame:
+    """Pairs that join all sets of ``least`` shingles or more with an equal block: each with the smallest id on its list."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.frombuffer(v.as_py(), dtype=np.int64) for v in batch.column(1)]
-            owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in keys])
+            sets = shingle_sets((v.as_py() for v in batch.column(1)), width)
+            keys = [block_keys(s, percent) if len(s) >= least else s[:0] for s in sets]
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(owners)], names=["key", "id"])
+                owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(owners)], names=["key", "id"])
 
-    from pyspark.sql import Window
-
-    lists = sets.select("id", "blocks").mapInArrow(listed, "key bigint, id bigint")
+    lists = docs.select("id", "text").mapInArrow(listed, "key bigint, id bigint")
     first = F.min("id").over(Window.partitionBy("key"))
     return lists.select("id", first.alias("other")).where("id != other").distinct()
 
@@ -237,7 +234,7 @@ def similar_documents(
     ship_package(spark)
     workspace = Workspace(spark, "similar-documents")
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sketches = workspace.store(_sketches(docs, width, percent))
+    sketches = workspace.store(_sketches(docs, width))
     filled = sketches.where("n > 0 and id is not null")
     digest = ["d1", "d2"]
     firsts = workspace.store(filled.groupBy(*digest).agg(F.min("id").alias("first"), F.min("n").alias("size")))
@@ -246,12 +243,14 @@ def similar_documents(
 
     distinct = filled.groupBy(*digest).agg(F.min("n").alias("n"), F.min("id").alias("id"), _least_with(F.col("small")).alias("small"))
     small = _small_links(distinct.where(F.col("n") < boundary), percent) if boundary > 1 else None
-    large = filled.where(100 * F.col("n") >= percent * boundary).groupBy(*digest)
-    candidates = _block_candidates(large.agg(F.min("id").alias("id"), _least_with(F.col("blocks")).alias("blocks")))
+    # Repeats and clusters are stored before they meet the texts: where they turn out small, no text is shuffled.
+    repeats = workspace.store(filled.join(firsts, F.col("id") == F.col("first"), "left_anti").select("id").distinct())
+    single = docs.where("id is not null").join(repeats, "id", "left_anti")
+    candidates = _block_candidates(single, width, percent, max(1, -(-percent * boundary // 100)))
     clusters = connected_components(candidates, workspace).toDF("id", "cluster")
     weights = clusters.join(firsts.select(F.col("first").alias("id"), "size"), "id")
     chunks = (F.sum("size") / CHUNK_SHINGLES).cast("int") + 1
-    clusters = clusters.join(weights.groupBy("cluster").agg(chunks.alias("chunks")), "cluster")
+    clusters = workspace.store(clusters.join(weights.groupBy("cluster").agg(chunks.alias("chunks")), "cluster"))
     links = _cluster_links(docs, clusters, width, percent)
     components = connected_components(small.union(links) if small is not None else links, workspace)
 
