@@ -16,14 +16,16 @@ that the corpus holds:
   which gives its exact overlap with every other set.
 
 Only links that join separate parts leave a task.  A cluster too large for one
-task is scanned in pairs of chunks, so no task holds more than two chunks.
+task is split into bands of set sizes, since linked sets are of similar size, and a
+band still too large is scanned in pairs of chunks, so no task holds more than two chunks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
-from math import comb
+from math import comb, exp, factorial, log
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,9 @@ CHUNK_SHINGLES = 400_000
 #: linked pair has no other equal block with a chance below one in a million.
 EMPTY_BLOCKS_UP_TO = 12
 
+#: Equal blocks to expect of a linked pair of large sets; it then has none with a chance below one in a million.
+EQUAL_BLOCKS = 15
+
 
 def differences(size: int, percent: int) -> int:
     """The most shingles in which a set can differ from a linked one that is not larger."""
@@ -65,6 +70,31 @@ def _size_class(size: int, percent: int) -> tuple[int, int, int]:
     return place, top, max(top + 1, -(-top * 100 // percent))
 
 
+@lru_cache(maxsize=None)
+def fewest_in_block(top: int, percent: int) -> int:
+    """The most shingles that a block can be required to hold without losing linked pairs of a size class.
+
+    Blocks of one or two shingles are often equal because two texts share a passage only, and would chain unlike
+    texts into large clusters.  Linked pairs of large sets have many equal blocks, so the fuller ones do:
+    ``EQUAL_BLOCKS`` of them are expected even for the least similar pair of the class.
+    """
+    blocks, part = differences(top, percent) + 1, percent / 100
+    alike = 2 * part * top / (1 + part), 2 * (1 - part) * top / (1 + part)
+    nested = part * part * top, (1 - part) * part * top
+    fewest = 1
+    while all(
+        blocks * exp(-differing / blocks) * _at_least(fewest + 1, common / blocks) >= EQUAL_BLOCKS
+        for common, differing in (alike, nested)
+    ):
+        fewest += 1
+    return fewest
+
+
+def _at_least(count: int, mean: float) -> float:
+    """Chance that a Poisson variable reaches ``count``."""
+    return 1 - exp(-mean) * sum(mean**k / factorial(k) for k in range(count))
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the blocks of one sorted set, under its own size class and the next."""
     own, *tops = _size_class(len(shingles), percent)
@@ -74,6 +104,8 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         block = ((shingles >> U64(32)) * U64(blocks)) >> U64(32)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         content, number = np.add.reduceat(mix(shingles), starts), block[starts]
+        full = np.diff(starts, append=len(block)) >= fewest_in_block(top, percent)
+        content, number = content[full], number[full]
         if blocks <= EMPTY_BLOCKS_UP_TO + 1 and len(number) < blocks:
             empty = np.setdiff1d(np.arange(blocks, dtype=U64), number)
             content, number = np.concatenate((content, np.zeros(len(empty), U64))), np.concatenate((number, empty))
@@ -195,14 +227,28 @@ def scan_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, perce
     return links
 
 
+def _bands(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Where each set of a cluster is scanned: ``id``, ``cluster``, ``band`` and the band's number of ``chunks``.
+
+    Linked sets lie in one band of sizes or in neighbouring ones, so each set of
+    a large cluster goes to its own band and the one below.
+    """
+    sized = clusters.join(sizes, "id")
+    large = sized.groupBy("cluster").agg((F.sum("size") > CHUNK_SHINGLES).alias("large"))
+    band = F.floor(F.log("size") / log(100.1 / percent)).cast("int")
+    bands = F.when(F.col("large"), F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
+    placed = sized.join(large, "cluster").withColumn("band", F.explode(bands))
+    chunks = placed.groupBy("cluster", "band").agg(((F.sum("size") / CHUNK_SHINGLES).cast("int") + 1).alias("chunks"))
+    return placed.join(chunks, ["cluster", "band"]).select("id", "cluster", "band", "chunks")
+
+
 def _cluster_links(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Exact links within clusters of candidates, from their whole texts."""
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [s.tobytes() for s in shingle_sets((v.as_py() for v in batch.column(3)), width)]
-            columns = [*batch.columns[:3], pa.array(held, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "cluster", "chunks", "held"])
+            held = [s.tobytes() for s in shingle_sets((v.as_py() for v in batch.column(2)), width)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.binary())], names=["id", "places", "held"])
 
     def scan(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(v.as_py(), dtype=U64) for v in table["held"]]
@@ -210,12 +256,15 @@ def _cluster_links(docs: DataFrame, clusters: DataFrame, width: int, percent: in
         left, right = zip(*links, strict=True) if links else ((), ())
         return pa.table({"id": pa.array(left, pa.int64()), "other": pa.array(right, pa.int64())})
 
-    members = docs.join(clusters, "id").select("id", "cluster", "chunks", "text")
-    sets = members.mapInArrow(attach, "id bigint, cluster bigint, chunks int, held binary")
+    places = clusters.groupBy("id").agg(F.collect_set(F.struct("cluster", "band", "chunks")).alias("places"))
+    members = docs.join(places, "id").select("id", "places", "text")
+    sets = members.mapInArrow(attach, "id bigint, places array<struct<cluster:bigint,band:int,chunks:int>>, held binary")
+    placed = sets.select("id", "held", F.inline("places"))
     part = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
-    dealt = sets.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    keyed = dealt.select("cluster", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "id", "part", "held")
-    return keyed.groupBy("cluster", "i", "j").applyInArrow(scan, "id bigint, other bigint")
+    dealt = placed.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    pair = F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j")
+    keyed = dealt.select("cluster", "band", *pair, "id", "part", "held")
+    return keyed.groupBy("cluster", "band", "i", "j").applyInArrow(scan, "id bigint, other bigint")
 
 
 def similar_documents(
@@ -248,9 +297,7 @@ def similar_documents(
     single = docs.where("id is not null").join(repeats, "id", "left_anti")
     candidates = _block_candidates(single, width, percent, max(1, -(-percent * boundary // 100)))
     clusters = connected_components(candidates, workspace).toDF("id", "cluster")
-    weights = clusters.join(firsts.select(F.col("first").alias("id"), "size"), "id")
-    chunks = (F.sum("size") / CHUNK_SHINGLES).cast("int") + 1
-    clusters = workspace.store(clusters.join(weights.groupBy("cluster").agg(chunks.alias("chunks")), "cluster"))
+    clusters = workspace.store(_bands(clusters, firsts.select(F.col("first").alias("id"), "size"), percent))
     links = _cluster_links(docs, clusters, width, percent)
     components = connected_components(small.union(links) if small is not None else links, workspace)
 

@@ -59,6 +59,19 @@ def test_documents_are_grouped_as_by_all_pairs(spark, monkeypatch, width, percen
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_long_sets_at_the_threshold_share_a_full_block():
+    random = np.random.default_rng(4)
+    for percent in (80, 90):
+        for size in (60, 150, 240, 400, 1000, 3000):
+            for _ in range(40):
+                both = random.integers(0, 2**64, size=size, dtype=np.uint64)
+                extra = int(size * (100 - percent) / percent)
+                own = random.integers(0, 2**64, size=extra, dtype=np.uint64)
+                share = random.integers(0, extra + 1)  # from nested sets to sets of one size
+                one, two = (np.sort(np.concatenate((both, part))) for part in (own[:share], own[share:]))
+                assert np.intersect1d(ngram_join.block_keys(one, percent), ngram_join.block_keys(two, percent)).size
+
+
 def test_repeated_and_missing_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c")], "doc_id int, text string")
     found = [tuple(r) for r in similar_documents(docs).collect()]
