@@ -1,15 +1,22 @@
 """Licence notices in texts, by the Dice coefficient of word bigrams.
 
-A text's lines and sentences, and the whole text where none of them matches, are
-normalised and compared with templates of licence notices.  Two sets of ``a`` and ``b`` bigrams have a coefficient of at
-most ``2 min(a, b) / (a + b)``, so templates of a too different size are never compared.
+A text is read as one run of words, across line feeds and punctuation, and templates of
+licence notices are compared with windows of it.  Two sets of ``a`` and ``b`` bigrams have a
+coefficient of at most ``2 min(a, b) / (a + b)``, so a template is only looked for in texts that
+hold enough of its bigrams, and only in windows of about its own number of words.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,7 +40,6 @@ TEMPLATES = {
 }
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_PASSAGE = re.compile(r"\n|(?<=[.!?;])\s+")
 
 
 def notice_templates() -> dict[str, str]:
@@ -45,52 +51,128 @@ def notice_templates() -> dict[str, str]:
     }
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words in lower case, without punctuation, with marks for both ends."""
-    words = ["", *_WORD.findall(text.lower()), ""]
-    return frozenset(zip(words, words[1:], strict=False)) if len(words) > 2 else frozenset()
+class Notice(NamedTuple):
+    """A window of words that matches a template; of two that overlap, the one with the greater lead counts."""
+
+    lead: float
+    license: str
+    score: float
+    start: int
+    end: int
+
+
+class Template:
+    """Bigrams of a notice, with marks for both ends, and the sizes of windows that can match it."""
+
+    def __init__(self, name: str, words: list[str], threshold: float):
+        self.name, self.first, self.last = name, words[0], words[-1]
+        self.pairs = frozenset(pairwise(words))
+        self.size = len(self.pairs) + 2
+        self.threshold = threshold
+        #: Bigrams without marks that every match has in common with the template.
+        self.needed = max(0, int(np.ceil(self.size * threshold / (2 - threshold) - 1e-9)) - 2)
+        self.longest = int(len(words) * (2 - threshold) / threshold) + 1
+
+    def notices(self, words: list[str], before: np.ndarray) -> Iterator[tuple[Notice, _Windows]]:
+        """The best window from each word on that can begin a match."""
+        windows = _Windows(self, words, before)
+        for start in windows.starts():
+            if found := windows.best(int(start), len(words)):
+                yield found, windows
+
+
+class _Windows:
+    """Windows of one text compared with one template."""
+
+    def __init__(self, template: Template, words: list[str], before: np.ndarray):
+        self._template, self._before = template, before
+        self._shared = np.fromiter((pair in template.pairs for pair in pairwise(words)), bool, len(words) - 1)
+        self._first = np.fromiter((word == template.first for word in words), bool, len(words))
+        self._last = np.fromiter((word == template.last for word in words), bool, len(words))
+
+    def starts(self) -> np.ndarray:
+        """Words from which enough shared bigrams follow."""
+        total = np.concatenate(([0], np.cumsum(self._shared)))
+        ends = np.minimum(np.arange(len(total)) + self._template.longest - 1, len(total) - 1)
+        begins = self._first | np.append(self._shared, False)
+        return np.flatnonzero(begins & (total[ends] - total >= self._template.needed))
+
+    def best(self, start: int, limit: int) -> Notice | None:
+        """The window from ``start`` that leads the threshold by most and ends by ``limit``, if any reaches it."""
+        template = self._template
+        end = min(limit, start + template.longest)
+        new = self._before[start : end - 1] < start
+        size = np.concatenate(([0], np.cumsum(new))) + 2
+        shared = np.concatenate(([0], np.cumsum(new & self._shared[start : end - 1])))
+        shared += self._last[start:end] + int(self._first[start])
+        leads = 2 * shared - template.threshold * (template.size + size)
+        at = int(leads.argmax())
+        if leads[at] < -1e-9:
+            return None
+        score = 2 * int(shared[at]) / (template.size + int(size[at]))
+        return Notice(float(leads[at]), template.name, score, start, start + at + 1)
 
 
 class NoticeIndex:
-    """Templates by their number of bigrams."""
-
-    def __init__(self, templates: dict[str, str], threshold: float):
-        self._by_size: dict[int, list[tuple[str, frozenset]]] = {}
-        for name, text in sorted(templates.items()):
-            held = bigrams(text)
-            self._by_size.setdefault(len(held), []).append((name, held))
-        self._threshold = threshold
-        sizes = [size for size in self._by_size if size]
-        #: Characters of the shortest passage that can match: a letter and a gap per word.
-        self.shortest = 2 * int(min(sizes, default=1) * threshold / (2 - threshold)) - 3
-        self._starts = {pair for held in self._by_size.values() for _, template in held for pair in template}
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The template with the greatest coefficient of at least the threshold, ties to the first name."""
-        found = bigrams(passage)
-        if self._starts.isdisjoint(found):
-            return None
-        matches = []
-        for size, templates in self._by_size.items():
-            if 2 * min(size, len(found)) < self._threshold * (size + len(found)):
+    """Templates by their bigrams."""
+
+    def __init__(self, templates: dict[str, str | list[str]], threshold: float):
+        texts = [(name, text) for name, held in sorted(templates.items()) for text in ([held] if isinstance(held, str) else held)]
+        words = [(name, _WORD.findall(text.lower())) for name, text in texts]
+        self._templates = [Template(name, held, threshold) for name, held in words if held]
+        self._by_pair: dict[tuple[str, str], list[int]] = {}
+        for number, template in enumerate(self._templates):
+            for pair in template.pairs:
+                self._by_pair.setdefault(pair, []).append(number)
+        self._always = [number for number, template in enumerate(self._templates) if not template.needed]
+
+    def notices(self, words: list[str]) -> list[Notice]:
+        """Matching windows that do not overlap, those that lead by most first, ties to the first name; in text order."""
+        if not words:
+            return []
+        held = self._by_pair.keys() & set(pairwise(words))
+        counts = Counter(chain.from_iterable(map(self._by_pair.__getitem__, held)))
+        likely = {number for number, count in counts.items() if count >= self._templates[number].needed}
+        likely.update(self._always)
+        if not likely:
+            return []
+        seen: dict[tuple[str, str], int] = {}
+        before = np.empty(len(words) - 1, dtype=np.int64)
+        for at, pair in enumerate(pairwise(words)):
+            before[at] = seen.get(pair, -1)
+            seen[pair] = at
+        queue = [
+            (-found.lead, number, found.start, found, windows)
+            for number in likely
+            for found, windows in self._templates[number].notices(words, before)
+        ]
+        heapify(queue)
+        taken: list[Notice] = []
+        while queue:
+            _, number, start, found, windows = heappop(queue)
+            place = bisect(taken, start, key=lambda notice: notice.start)
+            if place and taken[place - 1].end > start:
                 continue
-            for name, held in templates:
-                score = 2 * len(held & found) / (size + len(found))
-                if score >= self._threshold:
-                    matches.append((-score, name))
-        return (-min(matches)[0], min(matches)[1]) if matches else None
+            limit = taken[place].start if place < len(taken) else len(words)
+            if found.end <= limit:
+                taken.insert(place, found)
+            elif shorter := windows.best(start, limit):
+                heappush(queue, (-shorter.lead, number, start, shorter, windows))
+        return taken
 
 
 def license_notices(
     docs: DataFrame,
-    templates: dict[str, str] | None = None,
+    templates: dict[str, str | list[str]] | None = None,
     threshold: float = 0.85,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Find licence notices in whole texts.
 
-    Returns one row per notice: ``id``, ``license``, ``score``, ``start`` (characters before it) and ``passage``.
+    ``templates`` has one or more texts by licence, of any length.  Returns one row per notice:
+    ``id``, ``license``, ``score``, ``start`` (characters before it) and ``passage``, from its first
+    word to its last.
     Null and empty texts have none; repeated rows are searched as often as they
     come; other columns are not read.
     """
@@ -100,23 +182,16 @@ def license_notices(
     names = ["license", "score", "start", "passage"]
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *map(T.StructField, names, kinds)])
 
-    def passages(text: str) -> Iterator[tuple[int, str]]:
-        at = 0
-        for gap in _PASSAGE.finditer(text):
-            yield at, text[at : gap.start()]
-            at = gap.end()
-        yield at, text[at:]
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for number, value in enumerate(batch.column(1)):
-                text, before = value.as_py() or "", len(rows)
-                for start, passage in passages(text):
-                    if len(passage) >= index.shortest and (found := index.best(passage)):
-                        rows.append((number, found[1], found[0], start, passage))
-                if len(rows) == before and (found := index.best(text)):
-                    rows.append((number, found[1], found[0], 0, text))
+                text = value.as_py() or ""
+                notices = index.notices([word.lower() for word in _WORD.findall(text)])
+                places = [word.span() for word in _WORD.finditer(text)] if notices else []
+                for found in notices:
+                    start, end = places[found.start][0], places[found.end - 1][1]
+                    rows.append((number, found.license, found.score, start, text[start:end]))
             if rows:
                 number, *columns = zip(*rows, strict=True)
                 arrays = [batch.column(0).take(pa.array(number)), *map(pa.array, columns)]

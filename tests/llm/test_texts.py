@@ -70,6 +70,27 @@ def test_notices_are_found_by_their_words(spark):
     assert [(r.id, r.license, r.start) for r in found] == [(1, "Apache-2.0", 8), (5, "MIT", 7)]
 
 
+def test_notices_are_found_across_lines_and_abbreviations(spark):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public{}License, v. {}."
+    rows = [
+        (1, "Prose before. This work is licensed under the GNU General Public\nLicense, version 3. Prose after it."),
+        (2, "Prose. " + mpl.format("\n# ", "2.0") + " More."),
+        (3, mpl.format(" ", "1.1") + "\n" + mpl.format(" ", "2.0")),
+    ]
+    found = license_notices(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("id", "start").collect()
+    assert [(r.id, r.license, r.score) for r in found] == [(1, "GPL-3", 1), (2, "MPL-2.0", 1), (3, "MPL-1.1", 1), (3, "MPL-2.0", 1)]
+    assert found[0].passage == rows[0][1][14:-17]
+
+
+def test_long_templates_are_found_inside_longer_texts(spark):
+    template = " ".join(f"term{n % 90} of{n % 7}" for n in range(300))
+    text = "Before it.\n" + template.replace("term5 ", "change ") + "\nAfter it."
+    docs = spark.createDataFrame([(1, text), (2, template[:1500])], "doc_id int, text string")
+    (found,) = license_notices(docs, {"own": template}).collect()
+    assert (found.id, found.license, found.start) == (1, "own", 11)
+    assert found.passage == text[11:-10] and 0.85 < found.score < 1
+
+
 def test_derived_records_link_to_their_response(spark):
     # Made-up responses: a page, plain text, an image, and nothing.
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<head><title>T &amp; U</title><script>x()</script></head><p>One<br>two <b>bold</b><a href='/l'>go</a>"
