@@ -13,6 +13,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from importlib import resources
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -23,32 +24,88 @@ from pyspark.sql import types as T
 
 from aqframe.executors import ship_package
 
-#: Notices of common licences, by SPDX identifier; {v} stands for each version given behind it.
+_GNU = (
+    "This work is licensed under the GNU {kind} Public License, version {{v}}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    " as published by the Free Software Foundation, either version {{v}} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    " as published by the Free Software Foundation; version {{v}} of the License.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    " version {{v}} as published by the Free Software Foundation.",
+)
+_CC = (
+    "Licensed under CC {short} {{v}}.",
+    "This work is licensed under a Creative Commons {long} {{v}} License.",
+    "This work is licensed under a Creative Commons {long} {{v}} International License.",
+    "This work is licensed under a Creative Commons {long} {{v}} Unported License.",
+    "Licensed under a Creative Commons {long} {{v}} International License.",
+)
+_CC_KINDS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+#: Notices and file headers of common licences, by name; {v} stands for each version given behind them.
 TEMPLATES = {
-    "Apache-{v}": ("Licensed under the Apache License, Version {v}.", ("1.1", "2.0")),
-    "MIT": ("Released under the MIT License.", ()),
-    "BSD-{v}-Clause": ("Licensed under the BSD {v}-Clause License.", ("2", "3")),
-    "GPL-{v}": ("This work is licensed under the GNU General Public License, version {v}.", ("2", "3")),
-    "LGPL-{v}": ("This work is licensed under the GNU Lesser General Public License, version {v}.", ("2.1", "3")),
-    "AGPL-{v}": ("This work is licensed under the GNU Affero General Public License, version {v}.", ("3",)),
-    "MPL-{v}": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.", ("1.1", "2.0")),
-    "CC-BY-{v}": ("Licensed under CC BY {v}.", ("3.0", "4.0")),
-    "CC-BY-SA-{v}": ("Licensed under CC BY-SA {v}.", ("3.0", "4.0")),
-    "CC-BY-NC-{v}": ("Licensed under CC BY-NC {v}.", ("3.0", "4.0")),
-    "CC-BY-ND-{v}": ("Licensed under CC BY-ND {v}.", ("3.0", "4.0")),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright to this work.", ()),
+    "Apache-{v}": (
+        (
+            "Licensed under the Apache License, Version {v}.",
+            'Licensed under the Apache License, Version {v} (the "License"); you may not use this file except in compliance with'
+            " the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-{v}"
+            " Unless required by applicable law or agreed to in writing, software distributed under the License is distributed"
+            ' on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for'
+            " the specific language governing permissions and limitations under the License.",
+        ),
+        ("1.1", "2.0"),
+    ),
+    "MIT": (("Released under the MIT License.", "Licensed under the MIT License."), ()),
+    "BSD-{v}-Clause": (("Licensed under the BSD {v}-Clause License.",), ("2", "3")),
+    "GPL-{v}": (tuple(text.format(kind="General") for text in _GNU), ("1", "2", "3")),
+    "LGPL-{v}": (tuple(text.format(kind=kind) for kind in ("Lesser General", "Library General") for text in _GNU), ("2", "2.1", "3")),
+    "AGPL-{v}": (tuple(text.format(kind="Affero General") for text in _GNU), ("3",)),
+    "MPL-{v}": (
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.",
+            'The contents of this file are subject to the Mozilla Public License Version {v} (the "License"); you may not use this'
+            " file except in compliance with the License.",
+        ),
+        ("1.1", "2.0"),
+    ),
+    **{
+        f"CC-{short}-{{v}}": (tuple(text.format(short=short, long=long) for text in _CC), _CC_VERSIONS)
+        for short, long in _CC_KINDS.items()
+    },
+    "CC0-1.0": (
+        (
+            "To the extent possible under law, the author has waived all copyright to this work.",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        ),
+        (),
+    ),
 }
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
-def notice_templates() -> dict[str, str]:
-    """Notice texts by licence, one per version."""
-    return {
-        name.format(v=version): text.format(v=version)
-        for name, (text, versions) in TEMPLATES.items()
-        for version in versions or ("",)
-    }
+def notice_templates() -> dict[str, list[str]]:
+    """Notices, headers, identifier tags and, where ``licenses`` has it, the full text by licence.
+
+    The full texts serve comparison only: AGPL-3 is put together from GPL-3 and the clauses that differ.
+    """
+    found = {}
+    for name, (texts, versions) in TEMPLATES.items():
+        for version in versions or ("",):
+            held = found[name.format(v=version)] = [text.format(v=version) for text in texts]
+            tag = name.format(v=version if "." in version or "Clause" in name else f"{version}.0")
+            held.append(f"SPDX-License-Identifier: {tag}")
+    for file in resources.files("aqframe.llm").joinpath("licenses").iterdir():
+        found[file.name.removesuffix(".txt")].append(file.read_text(encoding="utf-8"))
+    return found
 
 
 class Notice(NamedTuple):
@@ -73,29 +130,26 @@ class Template:
         self.needed = max(0, int(np.ceil(self.size * threshold / (2 - threshold) - 1e-9)) - 2)
         self.longest = int(len(words) * (2 - threshold) / threshold) + 1
 
-    def notices(self, words: list[str], before: np.ndarray) -> Iterator[tuple[Notice, _Windows]]:
-        """The best window from each word on that can begin a match."""
-        windows = _Windows(self, words, before)
-        for start in windows.starts():
-            if found := windows.best(int(start), len(words)):
-                yield found, windows
-
 
 class _Windows:
     """Windows of one text compared with one template."""
 
-    def __init__(self, template: Template, words: list[str], before: np.ndarray):
-        self._template, self._before = template, before
+    def __init__(self, template: Template, words: list[str], before: np.ndarray, final: np.ndarray):
+        self._template, self._before, self._final = template, before, final
         self._shared = np.fromiter((pair in template.pairs for pair in pairwise(words)), bool, len(words) - 1)
         self._first = np.fromiter((word == template.first for word in words), bool, len(words))
         self._last = np.fromiter((word == template.last for word in words), bool, len(words))
 
-    def starts(self) -> np.ndarray:
-        """Words from which enough shared bigrams follow."""
+    def bounds(self) -> Iterator[tuple[int, float]]:
+        """Words that can begin a match, each with a lead that no window from there exceeds."""
+        template = self._template
         total = np.concatenate(([0], np.cumsum(self._shared)))
-        ends = np.minimum(np.arange(len(total)) + self._template.longest - 1, len(total) - 1)
-        begins = self._first | np.append(self._shared, False)
-        return np.flatnonzero(begins & (total[ends] - total >= self._template.needed))
+        ends = np.minimum(np.arange(len(total)) + template.longest - 1, len(total) - 1)
+        distinct = np.append(np.cumsum((self._shared & self._final)[::-1])[::-1], 0)
+        shared = np.minimum(total[ends] - total, distinct)
+        starts = np.flatnonzero((self._first | np.append(self._shared, False)) & (shared >= template.needed))
+        most = shared[starts] + 2
+        return zip(starts.tolist(), (2 * most - template.threshold * (template.size + most)).tolist(), strict=True)
 
     def best(self, start: int, limit: int) -> Notice | None:
         """The window from ``start`` that leads the threshold by most and ends by ``limit``, if any reaches it."""
@@ -141,11 +195,13 @@ class NoticeIndex:
         for at, pair in enumerate(pairwise(words)):
             before[at] = seen.get(pair, -1)
             seen[pair] = at
-        queue = [
-            (-found.lead, number, found.start, found, windows)
-            for number in likely
-            for found, windows in self._templates[number].notices(words, before)
-        ]
+        final = np.zeros(len(before), dtype=bool)
+        final[list(seen.values())] = True
+        # Windows are compared only when no other start could lead by more, so most starts inside a long notice never are.
+        queue: list[tuple[float, int, int, Notice | None, _Windows]] = []
+        for number in likely:
+            windows = _Windows(self._templates[number], words, before, final)
+            queue.extend((-bound, number, start, None, windows) for start, bound in windows.bounds())
         heapify(queue)
         taken: list[Notice] = []
         while queue:
@@ -154,10 +210,10 @@ class NoticeIndex:
             if place and taken[place - 1].end > start:
                 continue
             limit = taken[place].start if place < len(taken) else len(words)
-            if found.end <= limit:
+            if found and found.end <= limit:
                 taken.insert(place, found)
-            elif shorter := windows.best(start, limit):
-                heappush(queue, (-shorter.lead, number, start, shorter, windows))
+            elif found := windows.best(start, limit):
+                heappush(queue, (-found.lead, number, start, found, windows))
         return taken
 
 

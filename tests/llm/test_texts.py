@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aqframe.llm.chat_windows import chat_windows, escaped, read_windows, unescaped
-from aqframe.llm.license_notices import license_notices
+from aqframe.llm.license_notices import license_notices, notice_templates
 from aqframe.llm.mixing import mix_sources, repeated
 from aqframe.llm.quality import fit_rules, with_quality
 from aqframe.llm.warc_derivatives import derived_records, payload_digest
@@ -91,6 +91,25 @@ def test_long_templates_are_found_inside_longer_texts(spark):
     assert found.passage == text[11:-10] and 0.85 < found.score < 1
 
 
+def test_headers_and_full_texts_are_found_inside_documents(spark):
+    gnu = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+    gnu += "# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n"
+    headers = {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");',
+        "GPL-2": gnu,
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+        "LGPL-2.1": "// SPDX-License-Identifier: LGPL-2.1-or-later",
+    }
+    texts = {name: held[-1] for name, held in notice_templates().items() if len(held[-1]) > 1000}
+    assert {"Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2", "GPL-3", "AGPL-3", "LGPL-2.1", "MPL-2.0"} <= set(texts)
+    held = [*headers.items(), *texts.items()]
+    rows = [(n, f"Words before it.\n\n{text}\n\nint main() {{ return 0; }}") for n, (_, text) in enumerate(held)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("id").collect()
+    assert [(r.id, r.license) for r in found] == [(n, name) for n, (name, _) in enumerate(held)]
+    unversioned = [(1, "Licensed under the Apache License."), (2, "SPDX-License-Identifier: ISC"), (3, "Licensed under CC BY.")]
+    assert license_notices(spark.createDataFrame(unversioned, "doc_id int, text string")).count() == 0
+
+
 def test_derived_records_link_to_their_response(spark):
     # Made-up responses: a page, plain text, an image, and nothing.
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<head><title>T &amp; U</title><script>x()</script></head><p>One<br>two <b>bold</b><a href='/l'>go</a>"
