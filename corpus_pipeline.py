@@ -10,6 +10,7 @@ executor costs no more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqframe.llm.bin_completion import packed_pieces
 from aqframe.llm.mixing import mix_sources, repeated
@@ -33,11 +34,33 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return scored.where(f"quality_score >= {QUALITY_THRESHOLD}").select(*docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a ``row_key`` of their own each.
+
+    It is the ``doc_id`` where no other row has it.  Of all other rows, one per text stays, under a
+    key made from that text; those without words cannot be compared, so all stay, without a key.
+    """
+    workspace = Workspace(spark, "row-keys")
+    unclear = workspace.store(docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select(F.col("doc_id").alias("unclear")))
+    keyed = docs.withColumn("row_key", F.col("doc_id").cast("bigint"))
+    if unclear.isEmpty():
+        return keyed
+    same = F.col("doc_id").eqNullSafe(F.col("unclear"))
+    others = docs.join(unclear, same, "left_semi")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # Keys from 2^62 on, so that of near copies a row with a plain id is the one that stays.
+    key = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    texts = workspace.store(others.where(has_words).dropDuplicates(["text"]).withColumn("row_key", key))
+    blank = others.where(~has_words).withColumn("row_key", F.lit(None).cast("bigint"))
+    return keyed.join(unclear, same, "left_anti").unionByName(texts).unionByName(blank)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies (five words, 80 %), and all others."""
-    found = similar_documents(docs, width=5, percent=80)
-    copies = found.where("id != component_id").select(found["id"].alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies (five words, 80 %), and all others."""
+    rows = with_row_keys(spark, docs)
+    found = similar_documents(rows, width=5, percent=80, id_col="row_key")
+    copies = found.where("id != component_id").select(found["id"].alias("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from aqframe.llm.ngram_join import similar_documents
 from aqframe.llm.pivot_search import greatest_products
 from aqframe.llm.storage import Workspace
 from aqframe.llm.vector_links import similar_vectors
+from corpus_pipeline import keep_one_of_each
 
 
 def groups(nodes, links):
@@ -122,3 +123,15 @@ def test_greatest_products_as_by_all_pairs(spark, monkeypatch):
         best = sorted((-int(rows[i] @ rows[j]), j) for j in range(250) if j != i)[:4]
         assert [found[i, rank + 1] for rank in range(4)] == [(j, -score) for score, j in best]
     assert greatest_products(frame.where("id = 1"), frame.where("id < 3"), 4).count() == 2
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    # Made-up texts; c is a near copy of a.
+    a, b, d, e = (" ".join(f"{name}{n}" for n in range(60)) for name in "abde")
+    c = a + " end"
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, b), (None, d), (None, d), (3, d), (4, e), (5, e), (6, ""), (None, None), (7, "f g")]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    texts = [row.text for row in kept]
+    assert sorted(t for t in texts if t and t not in (a, c)) == sorted([b, d, e, "f g"])
+    assert len([t for t in texts if t in (a, c)]) == 1
+    assert {(row.doc_id, row.text) for row in kept} >= {(3, d), (4, e), (6, ""), (None, None), (7, "f g")}
