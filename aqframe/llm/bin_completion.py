@@ -5,7 +5,8 @@ pieces' total length needs, a branch-and-bound search fills one bin at a
 time around the largest piece left.  It tries the undominated fillings of that
 bin, those with least waste first, and gives up a branch as soon as its waste
 exceeds what a packing with one bin less could afford.  Every better packing
-replaces the best-fit one and tightens the bound.
+replaces the best-fit one and tightens the bound.  Where trying longest pieces
+first finds no more, second pieces of all lengths are tried.
 
 The search looks at lengths only, and pieces of one length are alike, so its
 state is a count per length.  ``steps`` bounds the effort; it never drops a
@@ -14,7 +15,7 @@ piece, it only ends the search for a still better packing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -91,7 +92,50 @@ def _undominated(stock: _Stock, room: int, width: int) -> list[tuple[int, ...]]:
     return sorted(kept, key=sum, reverse=True)
 
 
-def _search(sizes: np.ndarray, capacity: int, bins: int, width: int, steps: int) -> list[tuple[int, ...]] | None:
+def _around_the_largest(stock: _Stock, capacity: int, width: int) -> Iterator[tuple[int, ...]]:
+    """Undominated fillings around the largest piece left, found longest pieces first."""
+    head = stock.largest(capacity)
+    stock.take(head)
+    found = _undominated(stock, capacity - head, width)
+    stock.put(head)
+    return iter([(head, *filling) for filling in found])
+
+
+def _spread(stock: _Stock, room: int, width: int) -> Iterator[tuple[int, ...]]:
+    """Up to ``width`` first pieces, evenly spread over the room, each with the longest pieces that still fit."""
+    for size in dict.fromkeys(stock.largest(room * part // width) for part in range(width, 0, -1)):
+        filling, left = [], room
+        while size:
+            stock.take(size)
+            filling.append(size)
+            left -= size
+            size = stock.largest(left)
+        for size in filling:
+            stock.put(size)
+        if filling or not stock.largest(room):
+            yield tuple(sorted(filling, reverse=True))
+
+
+def _around_any_second(stock: _Stock, capacity: int, width: int) -> Iterator[tuple[int, ...]]:
+    """Undominated fillings around the largest piece left, with second pieces of all lengths, least waste first.
+
+    All perfect ones are kept, except where a single piece fills the room, which nothing betters.
+    """
+    head = stock.largest(capacity)
+    room = capacity - head
+    stock.take(head)
+    if stock.largest(room) == room:
+        kept = [(room,) if room else ()]
+    else:
+        found = dict.fromkeys(_spread(stock, room, width))
+        kept = [filling for filling in found if not _dominated(stock, filling, room - sum(filling))]
+    stock.put(head)
+    return iter([(head, *filling) for filling in sorted(kept, key=sum, reverse=True)])
+
+
+def _search(
+    sizes: np.ndarray, capacity: int, bins: int, width: int, steps: int, options: Callable[[_Stock, int, int], Iterator[tuple[int, ...]]]
+) -> list[tuple[int, ...]] | None:
     """Fillings of at most ``bins`` bins for all sizes, or None if the search ends without."""
     slack = bins * capacity - int(sizes.sum())
     if slack < 0:
@@ -103,10 +147,7 @@ def _search(sizes: np.ndarray, capacity: int, bins: int, width: int, steps: int)
         if not left:
             return chosen
         if len(choices) == len(chosen):
-            head = stock.largest(capacity)
-            stock.take(head)
-            choices.append(iter([(head, *f) for f in _undominated(stock, capacity - head, width)]))
-            stock.put(head)
+            choices.append(options(stock, capacity, width))
         filling = next(choices[-1], None)
         if filling is None or capacity - sum(filling) > slack:  # later fillings waste more
             choices.pop()
@@ -130,10 +171,15 @@ def complete_bins(sizes: np.ndarray, capacity: int, width: int = FILLINGS, steps
     """The bin (numbered from 0) of each size, in as few bins as the search finds."""
     bins = best_fit_decreasing(sizes, capacity)
     count = int(bins.max()) + 1 if len(bins) else 0
+    # Each way of choosing goes on from the best packing of the one before.
+    options = [_around_the_largest, _around_any_second]
     while count > -(-int(sizes.sum()) // capacity):
-        better = _search(sizes, capacity, count - 1, width, steps * count + 1000)
+        better = _search(sizes, capacity, count - 1, width, steps * count + 1000, options[0])
         if better is None:
-            break
+            options = options[1:]
+            if not options:
+                break
+            continue
         by_size: dict[int, list[int]] = {}
         for at, size in enumerate(sizes.tolist()):
             by_size.setdefault(size, []).append(at)

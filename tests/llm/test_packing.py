@@ -38,6 +38,13 @@ def test_search_improves_on_best_fit():
     assert complete_bins(sizes, 10).max() + 1 == 9
 
 
+def test_long_pieces_meet_two_shorter_ones():
+    sizes = np.random.default_rng(1).integers(400, 901, size=4000)
+    bins = complete_bins(sizes, 2048)
+    assert np.bincount(bins, weights=sizes).max() <= 2048
+    assert bins.max() + 1 <= 0.97 * (best_fit_decreasing(sizes, 2048).max() + 1)
+
+
 def test_word_lookup_gives_the_tokenizers_ids():
     encoder = TextTokenizer(tokenizer_path("word_bpe_49k.json"))
     texts = [t or "" for t in TEXTS] + ["a\xa0b c\x1fd İSTANBUL ΣΑΣ ½ I'LL .'s x.'s", "z" * 3000]
