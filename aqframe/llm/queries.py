@@ -12,6 +12,7 @@ from aqframe.llm.mixing import mix_sources
 from aqframe.llm.ngram_join import similar_documents
 from aqframe.llm.pivot_search import greatest_products
 from aqframe.llm.quality import RuleEnsemble, fit_rules, with_quality
+from aqframe.llm.suffix_trees import without_repeated_passages
 from aqframe.llm.tokens import tokenizer_path
 from aqframe.llm.vector_links import is_usable, similar_vectors
 from aqframe.sources.tables import read_table
@@ -103,3 +104,9 @@ def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return license_notices(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word runs that occur more than once, as a digest."""
+    found = without_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

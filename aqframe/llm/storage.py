@@ -18,10 +18,10 @@ class Workspace:
         self._folder = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
         self._written: list[tuple[DataFrame, str]] = []
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         """Write a table and read it back, so that later steps start from files."""
         path = f"{self._folder}/{len(self._written):04d}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         stored = self._spark.read.schema(df.schema).parquet(path)
         self._written.append((stored, path))
         return stored
