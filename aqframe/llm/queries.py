@@ -10,10 +10,12 @@ from aqframe.llm.bin_completion import packed_pieces
 from aqframe.llm.license_notices import license_notices
 from aqframe.llm.mixing import mix_sources
 from aqframe.llm.ngram_join import similar_documents
+from aqframe.llm.norm_buckets import best_documents
 from aqframe.llm.pivot_search import greatest_products
 from aqframe.llm.quality import RuleEnsemble, fit_rules, with_quality
 from aqframe.llm.suffix_trees import without_repeated_passages
 from aqframe.llm.tokens import tokenizer_path
+from aqframe.llm.vector_codes import vector_codes
 from aqframe.llm.vector_links import is_usable, similar_vectors
 from aqframe.sources.tables import read_table
 
@@ -110,3 +112,14 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 35-word runs that occur more than once, as a digest."""
     found = without_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    found = best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def run_vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as codes of eight parts with 16 entries each, and the errors this makes."""
+    return vector_codes(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
