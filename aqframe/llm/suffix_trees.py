@@ -82,16 +82,16 @@ class WordBlock:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[WordBlock, list]]:
-    """Blocks of about ``BLOCK_WORDS`` words from rows of number, text and perhaps places."""
+    """Blocks of about ``BLOCK_WORDS`` words from rows of number and text, and places in them, if there are any."""
     rows, words, extra, held = [], [], [], 0
     for batch in batches:
-        numbers = batch.column(0).to_pylist()
-        for n, found in enumerate(word_fingerprints((t.as_py() for t in batch.column(1)), fold_case=False)):
+        numbers = batch.column("row").to_pylist()
+        for n, found in enumerate(word_fingerprints((t.as_py() for t in batch.column("text")), fold_case=False)):
             if len(found) < window:
                 continue
             rows.append(numbers[n])
             words.append(found)
-            extra.append(batch.column(2)[n].values.to_numpy() if batch.num_columns > 2 else None)
+            extra.append(batch.column("kept")[n].values.to_numpy() if "kept" in batch.schema.names else None)
             held += len(found)
             if held >= BLOCK_WORDS:
                 yield WordBlock(rows, words, window), extra
@@ -141,7 +141,8 @@ def _recurring(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.Reco
 def repeated_places(texts: DataFrame, groups: int, window: int, workspace: Workspace) -> DataFrame:
     """``row`` and ``starts``: the word offsets in each text at which a run of ``window`` words starts that occurs elsewhere.
 
-    ``texts`` has ``row``, a unique number, and ``text``; texts without such runs are left out.
+    ``texts`` has ``row``, a unique number, and ``text``; texts without such runs are left out.  Its other columns go
+    along: a caller who joins the result with the same table by ``row`` then has the texts shuffled only once.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +166,10 @@ def repeated_places(texts: DataFrame, groups: int, window: int, workspace: Works
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _recurring(batches, 2)
 
-    found = texts.mapInArrow(anchors, "string bigint, row bigint, at int, kind tinyint")
+    found = texts.select("row", "text").mapInArrow(anchors, "string bigint, row bigint, at int, kind tinyint")
     found = found.repartition(groups, "string").mapInArrow(again, "row bigint, at int")
     found = workspace.store(found.groupBy("row").agg(F.collect_list("at").alias("kept")))
-    reaching = texts.join(found, "row").select("row", "text", "kept")
-    dealt = reaching.mapInArrow(suffixes, "short int, long bigint, row bigint, at int, kind tinyint")
+    dealt = texts.join(found, "row").mapInArrow(suffixes, "short int, long bigint, row bigint, at int, kind tinyint")
     dealt = dealt.repartitionByRange(groups, "short", "long")
     return dealt.mapInArrow(leaves, "row bigint, at int").groupBy("row").agg(F.collect_list("at").alias("starts"))
 
@@ -202,7 +202,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "
     texts = workspace.store(numbered, compression="zstd").where("row is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
-    places = repeated_places(texts.select("row", "text"), groups, window, workspace)
+    places = repeated_places(texts, groups, window, workspace)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
