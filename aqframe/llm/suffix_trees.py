@@ -111,14 +111,13 @@ def _runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _combined(keys: list[np.ndarray], rows: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Columns of a block's rows, in which only the first of equal rows keeps its place in the order.
+    """Columns of a block's rows, in which only the first of equal rows keeps its keys.
 
     The others are known to repeat, so they only pass through, dealt evenly.
     """
     order, starts, run = _runs(keys)
     kind = np.full(len(order), _OTHER, dtype=np.int8)
-    kind[starts] = np.where(np.bincount(run, minlength=len(starts)) > 1, _FIRST, _ALONE)
-    keys, rows, at = [k[order] for k in keys], rows[order], at[order]
+    kind[order[starts]] = np.where(np.bincount(run, minlength=len(starts)) > 1, _FIRST, _ALONE)
     anywhere = mix(rows.astype(U64) * U64(0x9E3779B97F4A7C15) + at.astype(U64))
     keys = [np.where(kind == _OTHER, anywhere.astype(k.dtype), k) for k in keys]
     return [*(k.view(f"i{k.itemsize}") for k in keys), rows, at, kind]
