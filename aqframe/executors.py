@@ -14,8 +14,9 @@ import os
 import tempfile
 import threading
 import zipfile
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
 _lock = threading.Lock()
@@ -52,3 +53,13 @@ def python_task_count(spark: SparkSession, per_core: int = 4) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     return max(cores * per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def typed(df: DataFrame, columns: Sequence[str]) -> str:
+    """Some columns with their types, as a schema for a Python stage that passes them on."""
+    return ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in columns)
+
+
+def spread_by(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows dealt out by key for a stage of heavy Python work; without keys they are one series and stay together."""
+    return df.repartition(partitions or python_task_count(df.sparkSession), *keys) if keys else df

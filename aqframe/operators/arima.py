@@ -1,4 +1,4 @@
-"""ARIMA(p, 1, q) baselines fitted per station by two-stage least squares.
+"""ARIMA(p, 1, q) baselines fitted per series by two-stage least squares.
 
 Hannan and Rissanen (1982): a long autoregression on the differenced series
 gives residuals that stand in for the unobserved shocks; the differenced
@@ -8,21 +8,23 @@ shocks updated recursively as the model's one-step errors.  A missing day after
 training period is continued by the model's own forecast, never by a value that
 depends on later days.
 
-Each station's series is one group of ``applyInPandas`` (bounded by its
+Each series is one group of ``applyInPandas`` (bounded by its
 calendar days); the fit is a pair of small least-squares problems.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqframe.executors import python_task_count, ship_package
-
-FIT_SCHEMA = "station_id bigint, kind string, date date, actual double, predicted double, term string, coef double"
-
+from aqframe.executors import ship_package, spread_by, typed
+from aqframe.functions.arrays import without_breaks
+from aqframe.schema import DATE, STATION
 
 def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     """Matrix of x[t−1..t−lags] for t = start..len(x)−1."""
@@ -67,42 +69,47 @@ def one_step_forecasts(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, missin
     return pred
 
 
-def fit_station(pdf: pd.DataFrame, cutoff, p: int = 5, q: int = 2, min_train: int = 60) -> pd.DataFrame:
+def fit_series(pdf: pd.DataFrame, cutoff, p: int = 5, q: int = 2, min_train: int = 60) -> pd.DataFrame:
+    """Forecasts and coefficients of one series, see :func:`arima_by_series`."""
     pdf = pdf.sort_values("date").reset_index(drop=True)
-    sid = pdf["station_id"].iloc[0]
     filled = pdf["is_filled"].to_numpy(dtype=bool)
     kept = np.flatnonzero((pdf["date"] <= cutoff).to_numpy() & ~filled)
-    train = pd.Series(np.arange(len(pdf)) <= (kept[-1] if len(kept) else -1))
-    empty = pd.DataFrame(columns=["station_id", "kind", "date", "actual", "predicted", "term", "coef"])
-    if int(train.sum()) < min_train:
-        return empty
-    y = pdf["value"].to_numpy(dtype=np.float64)
-    ytrain = y[: int(train.sum())]
-    phi, theta = hannan_rissanen(np.diff(ytrain), p, q)
-    pred = one_step_forecasts(y, phi, theta, filled & ~train.to_numpy())
+    train = np.arange(len(pdf)) <= (kept[-1] if len(kept) else -1)
+    actual = pdf["value"].to_numpy(dtype=np.float64)
+    if int(train.sum()) < min_train or not np.isfinite(actual[train]).any():
+        return pd.DataFrame(columns=["kind", "date", "actual", "predicted", "term", "coef"])
+    y = np.where(train, 0.0, actual)
+    y[train] = without_breaks(actual[train])
+    phi, theta = hannan_rissanen(np.diff(y[train]), p, q)
+    pred = one_step_forecasts(y, phi, theta, ~train & (filled | ~np.isfinite(y)))
     scored = ~train & ~filled
     fc = pd.DataFrame(
-        {"station_id": sid, "kind": "forecast", "date": pdf.loc[scored, "date"], "actual": y[scored.to_numpy()], "predicted": pred[scored.to_numpy()], "term": None, "coef": np.nan}
+        {"kind": "forecast", "date": pdf.loc[scored, "date"], "actual": actual[scored], "predicted": pred[scored], "term": None, "coef": np.nan}
     )
     terms = [f"ar{i}" for i in range(1, p + 1)] + [f"ma{j}" for j in range(1, q + 1)]
-    coefs = pd.DataFrame({"station_id": sid, "kind": "coef", "date": None, "actual": np.nan, "predicted": np.nan, "term": terms, "coef": np.r_[phi, theta]})
+    coefs = pd.DataFrame({"kind": "coef", "date": None, "actual": np.nan, "predicted": np.nan, "term": terms, "coef": np.r_[phi, theta]})
     return pd.concat([fc, coefs], ignore_index=True)
 
 
-def arima_by_station(series: DataFrame, cutoff: str, p: int = 5, q: int = 2, min_train: int = 60, partitions: int | None = None) -> DataFrame:
-    """Forecast rows (kind 'forecast') and fitted coefficients (kind 'coef') for every station.
+def arima_by_series(
+    series: DataFrame, cutoff: str, p: int = 5, q: int = 2, min_train: int = 60, partitions: int | None = None, keys: Sequence[str] = (STATION,)
+) -> DataFrame:
+    """Forecast rows (kind 'forecast') and fitted coefficients (kind 'coef') for every series.
 
-    ``series`` is the gap-filled daily series: station_id, date, value, is_filled.
+    ``series`` is the gap-filled daily series: the keys, date, value, is_filled.  Without keys, all rows are one
+    series.  Non-finite values count as gaps: in training, the line between their neighbours stands in for them, and
+    later on the model's own forecast.
     """
-    import datetime as dt
-
     cut = dt.date.fromisoformat(cutoff)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_station(pdf, cut, p, q, min_train)
-
-    spark = series.sparkSession
-    ship_package(spark)
-    n = partitions or python_task_count(spark)
-    data = series.select("station_id", "date", "value", "is_filled").repartition(n, "station_id")
-    return data.groupBy("station_id").applyInPandas(run, FIT_SCHEMA).withColumn("coef", F.when(~F.isnan("coef"), F.col("coef")))
+        found = fit_series(pdf, cut, p, q, min_train)
+        for place, key in enumerate(keys):
+            found.insert(place, key, pdf[key].iloc[0])
+        return found
+
+    ship_package(series.sparkSession)
+    data = spread_by(series.select(*keys, DATE, "value", "is_filled"), keys, partitions)
+    parts = "kind string, date date, actual double, predicted double, term string, coef double"
+    fitted = data.groupBy(*keys).applyInPandas(run, ", ".join(filter(None, [typed(data, keys), parts])))
+    return fitted.withColumn("coef", F.when(~F.isnan("coef"), F.col("coef")))

@@ -30,7 +30,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqframe.executors import python_task_count, ship_package
+from aqframe.executors import ship_package, spread_by, typed
+from aqframe.functions.arrays import without_breaks
+from aqframe.schema import DATE, STATION
 
 
 def _odd(x: int) -> int:
@@ -246,32 +248,33 @@ def stl(
     return t, s, y - t - s
 
 
-STL_SCHEMA = "station_id bigint, date date, observed double, trend double, seasonal double, resid double"
+def stl_by_series(
+    series: DataFrame, value: str = "value", period: int = 365, robust: bool = True, partitions: int | None = None, keys: Sequence[str] = (STATION,)
+) -> DataFrame:
+    """Decompose every evenly spaced daily series: the keys, date, observed, trend, seasonal and resid.
 
+    ``keys`` name the columns that tell series apart; without any, all rows are one series.
+    A series shorter than two full periods gives no rows.  Non-finite values count as gaps: the line between their
+    finite neighbours stands in for them, and only their own residual is not finite.
 
-def stl_by_station(series: DataFrame, value: str = "value", period: int = 365, robust: bool = True, partitions: int | None = None) -> DataFrame:
-    """Decompose each station's evenly spaced daily series.
-
-    A series shorter than two full periods gives no rows.
-
-    The series are hash-partitioned by station into ``partitions`` tasks
+    The series are hash-partitioned by key into ``partitions`` tasks
     (see :func:`aqframe.executors.python_task_count`); each group is one
-    station's days.  Callers that build the series from rows should
-    repartition those rows by station to the same count, so the one
+    series' days.  Callers that build the series from rows should
+    repartition those rows by key to the same count, so the one
     exchange feeding the windows also spreads the decompositions.
     """
+    columns = [*keys, DATE, "observed", "trend", "seasonal", "resid"]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        if len(pdf) < 2 * period:
+        pdf = pdf.sort_values(DATE)
+        observed = pdf["observed"].to_numpy(dtype=np.float64)
+        if len(pdf) < 2 * period or not np.isfinite(observed).any():
             # Too short to decompose; this series gives no rows and the others go on.
-            return pd.DataFrame(columns=["station_id", "date", "observed", "trend", "seasonal", "resid"])
-        t, s, r = stl(pdf[value].to_numpy(), period=period, robust=robust)
-        return pd.DataFrame(
-            {"station_id": pdf["station_id"].to_numpy(), "date": pdf["date"].to_numpy(), "observed": pdf[value].to_numpy(), "trend": t, "seasonal": s, "resid": r}
-        )
-
-    spark = series.sparkSession
-    ship_package(spark)
-    n = partitions or python_task_count(spark)
-    data = series.select("station_id", "date", F.col(value).cast("double").alias(value)).repartition(n, "station_id")
-    return data.groupBy("station_id").applyInPandas(run, STL_SCHEMA)
+            return pd.DataFrame(columns=columns)
+        trend, seasonal, _ = stl(without_breaks(observed), period=period, robust=robust)
+        return pdf.assign(trend=trend, seasonal=seasonal, resid=observed - trend - seasonal)[columns]
+
+    ship_package(series.sparkSession)
+    data = spread_by(series.select(*keys, DATE, F.col(value).cast("double").alias("observed")), keys, partitions)
+    parts = "observed double, trend double, seasonal double, resid double"
+    return data.groupBy(*keys).applyInPandas(run, f"{typed(data, [*keys, DATE])}, {parts}")

@@ -12,6 +12,8 @@ and sort-merge joined otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,17 +28,17 @@ def _above(threshold: float):
     return F.count_if(F.col("pm25_mean") > F.lit(threshold))
 
 
-def annual_mean(kept: DataFrame, guideline: float = GUIDELINE) -> DataFrame:
-    """Mean PM2.5 per station and calendar year, flagged against the guideline."""
-    g = kept.groupBy(STATION, F.year(DATE).alias("year")).agg(
+def annual_mean(kept: DataFrame, guideline: float = GUIDELINE, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """Mean PM2.5 per series and calendar year, flagged against the guideline."""
+    g = kept.groupBy(*keys, F.year(DATE).alias("year")).agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("pm25_mean").alias("mean_pm25")
     )
     return g.withColumn("above_guideline", F.col("mean_pm25") > F.lit(guideline))
 
 
-def monthly_climatology(kept: DataFrame) -> DataFrame:
-    """Mean PM2.5 per station and month of year, pooling all years."""
-    g = kept.groupBy(STATION, F.month(DATE).alias("month")).agg(
+def monthly_climatology(kept: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """Mean PM2.5 per series and month of year, pooling all years."""
+    g = kept.groupBy(*keys, F.month(DATE).alias("month")).agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("pm25_mean").alias("mean_pm25")
     )
     return g.withColumn("month_name", month_name(F.col("month"))).withColumn(
@@ -44,13 +46,15 @@ def monthly_climatology(kept: DataFrame) -> DataFrame:
     )
 
 
-def exceedance_by_year(kept: DataFrame, threshold: float = GUIDELINE, alert_pct: float = 40.0) -> DataFrame:
-    """Share of observed days above a daily threshold per station and year.
+def exceedance_by_year(
+    kept: DataFrame, threshold: float = GUIDELINE, alert_pct: float = 40.0, keys: Sequence[str] = (STATION,)
+) -> DataFrame:
+    """Share of observed days above a daily threshold per series and year.
 
     The percentage is rounded to one decimal, halves to even, and the alert
     tests the rounded value.  Only observed days count.
     """
-    g = kept.groupBy(STATION, F.year(DATE).alias("year")).agg(
+    g = kept.groupBy(*keys, F.year(DATE).alias("year")).agg(
         F.count(F.lit(1)).alias("n_days"), _above(threshold).alias("days_above")
     )
     pct = round_half_even(F.col("days_above") / F.col("n_days") * F.lit(100.0), 1)
@@ -100,8 +104,7 @@ def city_annual_summary(kept: DataFrame, stations: DataFrame, cities: DataFrame)
         (F.sum("sum_pm25") / F.sum("n")).alias("mean_pm25"),
         (F.sum("n_above") * F.lit(100.0) / F.sum("n")).alias("pct_above"),
     )
-    names = F.broadcast(cities.select("city_code", "city_name"))
-    return g.join(names, "city_code", "left").select(
+    return g.join(cities.select("city_code", "city_name"), "city_code", "left").select(
         "city_code", "year", "city_name", "stations", "station_days", "mean_pm25", "pct_above"
     )
 
@@ -140,10 +143,13 @@ def health_band_counts(kept: DataFrame) -> DataFrame:
     return g.withColumn("pct_days", F.col("n_days") * F.lit(100.0) / total)
 
 
-def city_daily_composite(kept: DataFrame, stations: DataFrame) -> DataFrame:
-    """City-wide daily PM2.5: reporting stations, mean, maximum and band of the mean."""
-    rows = kept.select(STATION, DATE, "pm25_mean").join(stations.select(STATION, "city_code"), STATION, "inner")
-    g = rows.groupBy("city_code", DATE).agg(
+def daily_composite(kept: DataFrame, stations: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Daily PM2.5 over groups of stations: reporting stations, mean, maximum and band of the mean.
+
+    ``by`` names columns of the registry; without any, all stations form one group.
+    """
+    rows = kept.select(STATION, DATE, "pm25_mean").join(stations.select(STATION, *by), STATION, "inner")
+    g = rows.groupBy(*by, DATE).agg(
         F.count(F.lit(1)).alias("n_stations"),
         F.avg("pm25_mean").alias("mean_pm25"),
         F.max("pm25_mean").alias("max_pm25"),

@@ -71,7 +71,7 @@ def run_health_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_city_daily_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-wide daily PM2.5: stations reporting, mean, maximum and band."""
     kept = clean_daily(spark, tables_dir, PM)
-    return S.city_daily_composite(kept, read_table(spark, tables_dir, "stations")).select(
+    return S.daily_composite(kept, read_table(spark, tables_dir, "stations"), ["city_code"]).select(
         "city_code", "date", "n_stations", "mean_pm25", "max_pm25", "band"
     )
 

@@ -7,7 +7,7 @@ from aqframe.operators import drivers as D
 from aqframe.operators import series as T
 from aqframe.operators import summaries as S
 from aqframe.operators.cleaning import current_complete
-from aqframe.operators.decompose import stl_by_station
+from aqframe.operators.decompose import stl_by_series
 from aqframe.sources.tables import read_table
 
 
@@ -41,8 +41,8 @@ def test_decomposition_of_a_station_ignores_the_others(spark, sf001):
     kept = current_complete(read_table(spark, sf001, "daily_obs"), ["pm25_mean"]).select("station_id", "date", "pm25_mean")
     filled = T.interpolate_linear(kept)
     longest = filled.groupBy("station_id").count().orderBy(F.col("count").desc()).first().station_id
-    alone = stl_by_station(filled.filter(F.col("station_id") == longest), partitions=3)
-    together = stl_by_station(filled, partitions=11).filter(F.col("station_id") == longest)
+    alone = stl_by_series(filled.filter(F.col("station_id") == longest), partitions=3)
+    together = stl_by_series(filled, partitions=11).filter(F.col("station_id") == longest)
     a = {r.date: (r.trend, r.seasonal) for r in alone.collect()}
     b = {r.date: (r.trend, r.seasonal) for r in together.collect()}
     assert a.keys() == b.keys()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aqframe.operators import drivers
-from aqframe.operators.arima import fit_station
+from aqframe.operators.arima import fit_series
 from aqframe.operators.cleaning import current_complete
 from aqframe.plans import current_table
 from aqframe.plans.series import run_upsert_daily_observations
@@ -105,7 +105,7 @@ def test_a_forecast_after_a_gap_does_not_know_its_day():
         own[150:180] = np.interp(np.arange(150, 180), [149, 180], [own[149], own[180]])  # days 150 to 179 are missing
         frame = pd.DataFrame({"station_id": 1, "date": dates, "value": own, "is_filled": [150 <= i < 180 for i in range(200)]})
         for cutoff in (dates[140], dates[160]):
-            rows = fit_station(frame, cutoff)
+            rows = fit_series(frame, cutoff)
             yield rows[rows.date == dates[180]].predicted.item()
 
     assert list(forecast(10.0)) == list(forecast(110.0))
