@@ -135,16 +135,10 @@ def station_reference_check(daily_obs: DataFrame, stations: DataFrame) -> DataFr
 def validate_scenarios(scenarios: DataFrame) -> DataFrame:
     """Completeness, accepted ranges and a normalised, de-duplicated identifier."""
     complete = F.col("temp_c").isNotNull() & F.col("wind_kmh").isNotNull() & F.col("pressure_hpa").isNotNull()
-    complete = complete & ~F.isnan("temp_c") & ~F.isnan("wind_kmh") & ~F.isnan("pressure_hpa")
-    in_range = (
-        complete
-        & F.col("temp_c").between(-5.0, 35.0)
-        & F.col("wind_kmh").between(0.0, 80.0)
-        & F.col("pressure_hpa").between(950.0, 1045.0)
-    )
+    in_range = in_input_ranges(F.col("temp_c"), F.col("wind_kmh"), F.col("pressure_hpa"))
     key = normalize_name(F.col("scenario_id"))
     out = scenarios.select(
-        "scenario_id", key.alias("scenario_key"), complete.alias("complete"), F.coalesce(in_range, F.lit(False)).alias("in_range")
+        "scenario_id", key.alias("scenario_key"), complete.alias("complete"), in_range.alias("in_range")
     )
     dup = F.count(F.lit(1)).over(Window.partitionBy("scenario_key")) > 1
     return out.withColumn("duplicate_key", dup)

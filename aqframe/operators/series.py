@@ -22,13 +22,16 @@ def _by_date(keys: Sequence[str] = (STATION,)):
 
 
 def _gap_spans(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Each kept day with the next kept day of its series and that day's value."""
+    """Each kept day with the next kept day of its series and that day's value; a repeated day is an error."""
     w = _by_date(keys)
+    series = F.concat_ws(", ", *[F.concat(F.lit(f"{k} "), F.coalesce(F.col(k).cast("string"), F.lit("null"))) for k in keys])
+    twice = F.raise_error(F.concat(F.lit("two rows on "), F.col(DATE).cast("string"), F.lit(" in the series of "), series))
+    following = F.lead(DATE).over(w)
     return df.select(
         *keys,
         F.col(DATE).alias("_p"),
         F.col(value).alias("_vp"),
-        F.lead(DATE).over(w).alias("_q"),
+        F.when(following == F.col(DATE), twice.cast("date")).otherwise(following).alias("_q"),
         F.lead(value).over(w).alias("_vq"),
     )
 
@@ -42,8 +45,8 @@ def _expand(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def densify_daily(df: DataFrame, value: str = "pm25_mean", keys: Sequence[str] = (STATION,)) -> DataFrame:
     """One row per calendar day from each series' first to last row.
 
-    Added days carry a null value and ``is_filled`` true.  Rows must be
-    unique per series and date.
+    Added days carry a null value and ``is_filled`` true.  A series with two
+    rows on one date stops the job.
     """
     rows = _expand(_gap_spans(df, value, keys), keys)
     filled = F.col(DATE) != F.col("_p")

@@ -10,12 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from aqframe.operators import drivers
-from aqframe.operators.arima import fit_series
+from aqframe.operators.arima import arima_by_series, fit_series
 from aqframe.operators.cleaning import current_complete
+from aqframe.operators.decompose import stl_by_series
+from aqframe.operators.quality import validate_scenarios
+from aqframe.operators.scenarios import drift_weather
+from aqframe.operators.series import densify_daily, interpolate_linear
 from aqframe.plans import current_table
 from aqframe.plans.series import run_upsert_daily_observations
 from aqframe.schema import MEASURES
 from aqframe.sources.exports import read_observations
+from aqframe.sources.weather import parse_replies
 from aqframe.streaming import jobs
 from tests.helpers import assert_same, spark_rows
 
@@ -47,7 +52,9 @@ def test_exports_with_odd_headers_all_load(spark, tmp_path):
 )
 def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path, job, table):
     folder = tmp_path / "tables"
-    shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    folder.mkdir()
+    for other in {"stations", "cities"}:
+        shutil.copyfile(f"{sf0001}/{other}.parquet", folder / f"{other}.parquet")
     rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
     first, second = (rows.where(F.pmod(F.xxhash64("station_id"), F.lit(2)) == half) for half in (0, 1))
     first.repartition(2).write.parquet(f"{folder}/{table}.parquet")
@@ -132,3 +139,62 @@ def test_unused_measures_do_not_cross_the_shuffle(spark, sf0001):
     shuffled = next(line for line in below.splitlines() if "Project [" in line)
     assert "pm25_mean#" in shuffled.partition("((")[0]
     assert not any(f"{name}#" in shuffled.partition("((")[0] for name in ("pressure", "o3_mean", "temp_avg"))
+
+
+def test_infinite_values_stop_neither_forecasts_nor_decomposition(spark):
+    random = np.random.default_rng(5)
+    start = dt.date(2022, 1, 1)
+    rows = [(s, start + dt.timedelta(days=i), float(10 + random.normal())) for s in (1, 2) for i in range(900)]
+    odd = {(1, 100): float("inf"), (1, 880): float("-inf")}
+    rows = [(s, d, odd.get((s, (d - start).days), v)) for s, d, v in rows]
+    series = interpolate_linear(spark.createDataFrame(rows, "station_id long, date date, pm25_mean double"))
+    found = arima_by_series(series, "2024-05-01").filter("kind = 'forecast'").toPandas()
+    assert (found.groupby("station_id").size() == 900 - 852).all() and np.isfinite(found.predicted).all()
+    parts = stl_by_series(series).toPandas()
+    assert len(parts) == 1800 and np.isfinite(parts.trend).all() and np.isfinite(parts.seasonal).all()
+    assert (~np.isfinite(parts.resid)).sum() == 2
+
+
+def test_settings_that_are_not_a_number(spark):
+    rows = [("a", 1.0, float("nan"), 1000.0), ("b", 1.0, 2.0, None), ("c", 1.0, 100.0, 900.0)]
+    settings = spark.createDataFrame(rows, "scenario_id string, temp_c double, wind_kmh double, pressure_hpa double")
+    assert {r.scenario_id: (r.complete, r.in_range) for r in validate_scenarios(settings).collect()} == {
+        "a": (True, False),
+        "b": (False, False),
+        "c": (True, False),
+    }
+    drifted = {r.scenario_id: (r.wind, r.press) for r in drift_weather(settings, 1).collect()}
+    assert np.isnan(drifted["a"][0]) and drifted["c"] == (80.0, 950.0)
+
+
+@pytest.mark.parametrize(
+    ("body", "temp"),
+    [
+        ('{"current": {"temperature_2m": 3}} trailing', None),
+        ('{"current": {"temperature_2m": 3}}}', None),
+        ('{"current": {"temperature_2m": 3}}]', None),
+        ('{"current": {"temperature_2m": 3}}] }', None),
+        ('{"current": {"temperature_2m": 3}}, {}', None),
+        ('{"current": {"temperature_2m": 3}}, "x": 1', None),
+        ('{"units": 1, "current": {"temperature_2m": 3}, "units": 2}', 3.0),
+        ('{"current": {"x": 1, "temperature_2m": 3, "x": {"y": 1, "y": 2}}}', 3.0),
+        ('{"x": 1, "x": NaN}', None),
+        (' {"current": {"temperature_2m": 3}} \n', 3.0),
+        ("{}", 12.0),
+        ("", None),
+        ("[{}]", None),
+    ],
+)
+def test_weather_bodies_count_as_a_whole(spark, body, temp):
+    replies = spark.createDataFrame([(1, 200, body)], "reply_id long, status int, body string")
+    found = parse_replies(replies).first()
+    assert (found.ok, found.temp) == (temp is not None, temp)
+    assert (found.error is None) == found.ok
+
+
+@pytest.mark.parametrize("fill", [densify_daily, interpolate_linear])
+def test_a_repeated_date_stops_the_job_and_names_the_series(spark, fill):
+    rows = [(7, dt.date(2024, 1, 1), 1.0), (7, dt.date(2024, 1, 3), 2.0), (7, dt.date(2024, 1, 3), 2.5)]
+    frame = spark.createDataFrame(rows, "station_id long, date date, pm25_mean double")
+    with pytest.raises(Exception, match="two rows on 2024-01-03 in the series of station_id 7"):
+        fill(frame).collect()
