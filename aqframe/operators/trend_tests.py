@@ -30,6 +30,16 @@ def _tie_term(xs: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda acc, t: acc + t * (t - 1) * (t * 2 + 5))
 
 
+def judged(stats: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Add the continuity-corrected z of ``s`` and ``var_s``, its two-sided p-value and the verdict."""
+    s, spread = F.col("s"), F.sqrt("var_s")
+    varies = F.col("var_s") > 0
+    z = F.when((s > 0) & varies, (s - 1) / spread).when((s < 0) & varies, (s + 1) / spread).otherwise(F.lit(0.0))
+    sure = F.col("p_value") < alpha
+    verdict = F.when(sure & (s > 0), "Increasing").when(sure & (s < 0), "Decreasing").otherwise("Inconclusive")
+    return stats.withColumn("z", z).withColumn("p_value", normal_two_sided_p(F.col("z"))).withColumn("verdict", verdict)
+
+
 def mann_kendall(yearly: DataFrame, value: str, alpha: float = 0.05, min_years: int = 3, keys=(STATION,)) -> DataFrame:
     """Mann-Kendall test per series of yearly values ordered by year.
 
@@ -44,19 +54,7 @@ def mann_kendall(yearly: DataFrame, value: str, alpha: float = 0.05, min_years:
     s = _mann_kendall_s(F.col("xs"), F.col("n_years").cast("int"))
     var_s = (nd * (nd - 1) * (nd * 2 + 5) - _tie_term(F.col("xs"))) / F.lit(18.0)
     stats = base.select(*keys, "n_years", s.alias("s"), var_s.alias("var_s"))
-    sc = F.col("s")
-    z = (
-        F.when((sc > 0) & (F.col("var_s") > 0), (sc - 1) / F.sqrt(F.col("var_s")))
-        .when((sc < 0) & (F.col("var_s") > 0), (sc + 1) / F.sqrt(F.col("var_s")))
-        .otherwise(F.lit(0.0))
-    )
-    out = stats.withColumn("z", z).withColumn("p_value", normal_two_sided_p(F.col("z")))
-    verdict = (
-        F.when((F.col("p_value") < alpha) & (sc > 0), F.lit("Increasing"))
-        .when((F.col("p_value") < alpha) & (sc < 0), F.lit("Decreasing"))
-        .otherwise(F.lit("Inconclusive"))
-    )
-    return out.withColumn("verdict", verdict).select(*keys, "n_years", "s", "var_s", "z", "p_value", "verdict")
+    return judged(stats, alpha).select(*keys, "n_years", "s", "var_s", "z", "p_value", "verdict")
 
 
 def exceedance_trend(yearly_pct: DataFrame, keys=(STATION,)) -> DataFrame:

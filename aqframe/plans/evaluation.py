@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aqframe.operators import evaluation as E
 from aqframe.operators import summaries as S
 from aqframe.operators import trend_tests as TT
+from aqframe.operators.grain_trends import trend_by_grain
 from aqframe.plans.daily import clean_daily
 from aqframe.sources.tables import read_table
 
@@ -38,6 +39,11 @@ def run_mann_kendall_trend(spark: SparkSession, tables_dir: str, alpha: float =
     return TT.mann_kendall(annual, "mean_pm25", alpha)
 
 
+def run_trend_by_grain(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Trend test and slope of each station's PM2.5 by day, month, month of the year and year."""
+    return trend_by_grain(clean_daily(spark, tables_dir, ["pm25_mean"]), alpha=alpha)
+
+
 def run_exceedance_trend(spark: SparkSession, tables_dir: str, start: int = 2022, end: int = 2025) -> DataFrame:
     """Whether each station's yearly exceedance share is worsening or improving over recent years."""
     yearly = S.exceedance_by_year(clean_daily(spark, tables_dir, ["pm25_mean"], start, end))
