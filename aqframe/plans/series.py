@@ -106,6 +106,31 @@ def run_load_observation_files(spark: SparkSession, tables_dir: str, out_dir: st
     return write_table(clean, job_path(spark, "load_observation_files", "observations", out_dir, scope))
 
 
+def run_load_all_variables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all variables of the raw exports into one typed table and profile each of them.
+
+    Records whose number of fields differs from their header's are set aside, and files holding a malformed
+    date are rejected; both are listed in tables of their own.
+    """
+    from aqframe.sources import exports, variables
+
+    def stored(rows: DataFrame, table: str) -> DataFrame:
+        return write_table(rows, job_path(spark, "load_all_variables", table, out_dir, None if out_dir else tables_dir))
+
+    lines = read_table(spark, tables_dir, "obs_files")
+    records = stored(exports.export_records(lines), "records")
+    stored(records.filter("surplus != 0").select("file_name", "line_no", "surplus"), "records_set_aside")
+    whole = records.filter("surplus = 0")
+    rejected = stored(exports.rejected_files(whole), "rejected_files").select("file_name")
+    accepted = whole.join(rejected, "file_name", "left_anti")
+    headers = exports.file_headers(lines).join(rejected, "file_name", "left_anti")
+    profile = stored(variables.variable_profile(accepted, headers), "profile")
+    # One row per variable, which the table's schema needs in any case.
+    types = {row.variable: row.data_type for row in profile.select("variable", "data_type").collect()}
+    stored(variables.typed_table(accepted, types), "observations")
+    return profile
+
+
 def run_station_outages(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
     """Outages per station: runs of days without any delivered row, between its first and last delivered day.
 

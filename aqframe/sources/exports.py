@@ -31,10 +31,10 @@ _QUOTED = r'''^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'''
 
 OUTPUT_COLUMNS = ["station_code", "date", *MEASURES, "sensor_count", "year", "month", "row_index"]
 
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _is_missing(v: Column) -> Column:
+def is_missing(v: Column) -> Column:
     return v.isNull() | v.isin(MISSING_TOKENS)
 
 
@@ -64,39 +64,45 @@ def column_names(line: Column) -> Column:
     return F.transform(names, lambda n, i: F.when(F.array_position(names, n) == i + 1, n).otherwise(F.concat(n, F.lit("#"), i.cast("string"))))
 
 
+def numbered_lines(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Lines with a ``line_no`` (null for lines read from files), and the condition that one is a header."""
+    if "is_header" in lines.columns:
+        return lines.withColumn("line_no", F.lit(None).cast("int")), F.col("is_header")
+    return lines, F.col("line_no") == 1
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's column names."""
+    lines, header = numbered_lines(lines)
+    return lines.filter(header).select("file_name", column_names(_text(F.col("line"))).alias("names"))
+
+
 def export_records(lines: DataFrame) -> DataFrame:
-    """One row per record line: its file, line number and a header-name → cell map.
+    """One row per record line: its file, line number, header-name → cell map and number of surplus cells.
 
     ``lines`` has ``file_name`` and ``line`` and either ``line_no`` (1 is the
     header) or an ``is_header`` flag (lines read from files carry no line
-    number, which parsing does not need).
+    number, which parsing does not need).  ``surplus`` is negative for a record with fewer cells than its header.
     """
-    if "is_header" in lines.columns:
-        header = F.col("is_header")
-        lines = lines.withColumn("line_no", F.lit(None).cast("int"))
-    else:
-        header = F.col("line_no") == 1
-    headers = lines.filter(header).select(
-        "file_name", column_names(_text(F.col("line"))).alias("names")
-    )
-    parsed = lines.filter(~header).select(
-        "file_name", "line_no", csv_cells(_text(F.col("line"))).alias("fields")
-    )
+    headers = file_headers(lines)
+    lines, header = numbered_lines(lines)
+    parsed = lines.filter(~header).select("file_name", "line_no", csv_cells(_text(F.col("line"))).alias("fields"))
     joined = parsed.join(headers, "file_name")
     cells = F.transform("names", lambda _, i: F.get("fields", i))
-    return joined.select("file_name", "line_no", F.map_from_arrays(F.col("names"), cells).alias("cells"))
+    surplus = (F.size("fields") - F.size("names")).alias("surplus")
+    return joined.select("file_name", "line_no", F.map_from_arrays(F.col("names"), cells).alias("cells"), surplus)
 
 
 def _cell(name: str) -> Column:
     v = F.element_at(F.col("cells"), F.lit(name))
-    return F.when(~_is_missing(v), v)
+    return F.when(~is_missing(v), v)
 
 
 def malformed_date() -> Column:
     """A present date that is not a valid YYYY-MM-DD calendar date."""
     d = F.element_at(F.col("cells"), F.lit("date"))
-    valid = d.rlike(_DATE_PATTERN) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
-    return ~_is_missing(d) & ~F.coalesce(valid, F.lit(False))
+    valid = d.rlike(DATE_PATTERN) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
+    return ~is_missing(d) & ~F.coalesce(valid, F.lit(False))
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def rejected_files(records: DataFrame) -> DataFrame:
 def clean_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
     """Typed, complete records of accepted files, indexed from 0 per station in date order."""
     accepted = records.join(rejected.select("file_name"), "file_name", "left_anti")
-    complete = ~F.exists(F.map_values(F.col("cells")), _is_missing)
+    complete = ~F.exists(F.map_values(F.col("cells")), is_missing)
     rows = accepted.filter(complete)
     sc = _cell("sensor_count")
     typed = rows.select(
