@@ -8,6 +8,7 @@ from itertools import tee
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqframe.executors import ship_package
@@ -71,22 +72,25 @@ def text_statistics(texts: Iterable[str | None]) -> Iterator[tuple[float, ...]]:
         )
 
 
-#: Rows per batch that leaves a worker.
+#: Texts measured at once.
 _BATCH_ROWS = 1_000
 
 
 def with_statistics(docs: DataFrame, text_col: str, into: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """Documents with a struct column of their text's statistics; the columns in ``keep`` (all, if None) pass unchanged."""
+    """Documents with a struct column of their text's statistics; the columns in ``keep`` (all, if None) pass unchanged.
+
+    Only the statistics come back from Python, the texts stay in Spark.
+    """
     ship_package(docs.sparkSession)
-    docs = docs.drop(into)
-    kept = [name for name in docs.columns if keep is None or name in keep]
-    place, passed = docs.columns.index(text_col), [docs.columns.index(name) for name in kept]
     fields = T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, _BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, _BATCH_ROWS)):
-            rows = np.array(list(text_statistics(v.as_py() for v in batch.column(place)))).reshape(-1, len(STATISTICS))
-            held = pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names=list(STATISTICS))
-            yield pa.RecordBatch.from_arrays([*map(batch.column, passed), held], names=[*kept, into])
+    def measured(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(at, _BATCH_ROWS) for at in range(0, len(texts), _BATCH_ROWS))
+        rows = [row for part in parts for row in text_statistics(t.as_py() for t in part)]
+        columns = np.array(rows).reshape(-1, len(STATISTICS)).T.copy()
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(STATISTICS))
 
-    return docs.mapInArrow(measure, T.StructType([*(docs.schema[name] for name in kept), T.StructField(into, fields)]))
+    # Marked as not repeatable, so that Spark never measures a text once more for a filter on its score.
+    measure = F.arrow_udf(measured, fields).asNondeterministic()
+    kept = [name for name in docs.columns if name != into and (keep is None or name in keep)]
+    return docs.select(*[F.col(f"`{name}`") for name in kept], measure(F.col(text_col)).alias(into))

@@ -32,6 +32,9 @@ MOST_PIVOTS = 1_024
 CHUNK_VECTORS = 24_000
 
 _ROWS = 256
+#: Pairs verified at once, and the share of possible pairs from which whole blocks are compared first.
+_PAIRS = 50_000
+_DENSE = 0.01
 
 
 def is_usable(vector: Column, allow_zero: bool = False) -> Column:
@@ -70,24 +73,35 @@ def reached_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> tupl
     return own, beyond <= 2 * apart * (radius + 1e-9) + 1e-9
 
 
-def linked_pairs(probes: np.ndarray, listed: np.ndarray, block: int, blocks: int, threshold: float) -> np.ndarray:
-    """Whether each probe is linked with each listed vector and this block is the first to show it."""
-    size = probes.shape[1]
-    parts = block_slices(size, blocks)
+def _may_be_in_range(a: np.ndarray, b: np.ndarray, budget: float) -> np.ndarray:
+    """Pairs within a squared distance, and perhaps some just beyond it: one product in single precision."""
+    half_a, half_b = (a**2).sum(1)[:, None] / -2, (b**2).sum(1)[:, None] / -2
+    left = np.hstack((a, half_a, np.ones_like(half_a))).astype(np.float32)
+    right = np.hstack((b, np.ones_like(half_b), half_b)).astype(np.float32)
+    return left @ right.T >= -budget / 2 - 1e-5
 
-    def in_range(a: np.ndarray, b: np.ndarray, part: slice) -> np.ndarray:
-        a, b = a[:, part], b[:, part]
-        return (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * (a @ b.T) <= _block_budget(part, size, threshold)
 
-    near = in_range(probes, listed, parts[block])
-    rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    a, b = probes[rows], listed[columns]
-    found = near[np.ix_(rows, columns)] & (a @ b.T >= threshold)
-    for earlier in parts[:block]:
-        found &= ~in_range(a, b, earlier)
-    linked = np.zeros_like(near)
-    linked[np.ix_(rows, columns)] = found
-    return linked
+def linked_pairs(probes: np.ndarray, listed: np.ndarray, block: int, blocks: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the linked pairs of a probe and a listed vector that this block is the first to show."""
+    size = probes.shape[1]
+    parts = block_slices(size, blocks)
+    budgets = [_block_budget(part, size, threshold) for part in parts]
+    near = _may_be_in_range(probes[:, parts[block]], listed[:, parts[block]], budgets[block])
+    found = [np.empty((2, 0), dtype=np.int64)]
+    if np.count_nonzero(near) > near.size * _DENSE:  # one product then costs less than many single pairs
+        near &= probes @ listed.T >= threshold - 1e-9
+    left, right = np.divmod(np.flatnonzero(near), near.shape[1])
+    for at in range(0, len(left), _PAIRS):
+        pair = np.stack((left[at : at + _PAIRS], right[at : at + _PAIRS]))
+        a, b = probes[pair[0]], listed[pair[1]]
+        apart = (a - b) ** 2
+        fits = np.einsum("ij,ij->i", a, b) >= threshold
+        fits &= apart[:, parts[block]].sum(1) <= budgets[block]
+        for part, budget in zip(parts[:block], budgets, strict=False):
+            fits &= apart[:, part].sum(1) > budget
+        found.append(pair[:, fits])
+    left, right = np.concatenate(found, axis=1)
+    return left, right
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -159,13 +173,14 @@ def similar_vectors(
         matrix, block = _matrix(table["held"]), table["block"][0].as_py()
         probes = np.flatnonzero(own & (part == table["i"].to_numpy()))
         listed = np.flatnonzero(part == table["j"].to_numpy())
+        held = matrix[listed]
         counts, edges = np.zeros(len(probes), dtype=np.int64), [(ids[:0], ids[:0])]
         for at in range(0, len(probes), _ROWS):
             rows = probes[at : at + _ROWS]
-            linked = linked_pairs(matrix[rows], matrix[listed], block, blocks, threshold)
-            linked &= ids[rows][:, None] != ids[listed]
-            counts[at : at + _ROWS] = linked @ copies[listed]
-            left, right = np.nonzero(linked)
+            left, right = linked_pairs(matrix[rows], held, block, blocks, threshold)
+            others = ids[rows][left] != ids[listed][right]
+            left, right = left[others], right[others]
+            np.add.at(counts, at + left, copies[listed][right])
             edges.append(least_connected(ids[rows][left], ids[listed][right]))
         nodes, least = least_connected(*(np.concatenate(side) for side in zip(*edges, strict=True)))
         some = counts > 0
