@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
+from aqframe.llm.batches import in_slices
 from aqframe.llm.components import connected_components
 from aqframe.llm.shingles import shingle_sets
 from aqframe.llm.storage import Workspace
@@ -149,7 +150,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """Per document: set size, 128-bit digest, and the set itself if it is small."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, digests, small = [], [], []
             for s in shingle_sets((v.as_py() for v in batch.column(1)), width):
                 sizes.append(len(s))
@@ -191,7 +192,7 @@ def _block_candidates(docs: DataFrame, width: int, percent: int, least: int) ->
     """Pairs that join all sets of ``least`` shingles or more with an equal block: each with the smallest id on its list."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets((v.as_py() for v in batch.column(1)), width)
             keys = [block_keys(s, percent) if len(s) >= least else s[:0] for s in sets]
             if keys:
@@ -246,7 +247,7 @@ def _cluster_links(docs: DataFrame, clusters: DataFrame, width: int, percent: in
     """Exact links within clusters of candidates, from their whole texts."""
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             held = [s.tobytes() for s in shingle_sets((v.as_py() for v in batch.column(2)), width)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.binary())], names=["id", "places", "held"])
 

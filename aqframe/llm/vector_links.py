@@ -26,10 +26,11 @@ from aqframe.executors import ship_package
 from aqframe.llm.components import connected_components, least_connected
 from aqframe.llm.storage import Workspace
 
-#: Vectors per pivot, pivots at most, and vectors per chunk of a cell.
+#: Vectors per pivot, pivots at most, and vectors per chunk of a cell: more than ranges usually bring into a cell, so that
+#: only crowded cells are cut and sent out in pairs of chunks.
 CELL_VECTORS = 20_000
 MOST_PIVOTS = 1_024
-CHUNK_VECTORS = 24_000
+CHUNK_VECTORS = 64_000
 
 _ROWS = 256
 #: Pairs verified at once, and the share of possible pairs from which whole blocks are compared first.
