@@ -300,7 +300,9 @@ def similar_documents(
     clusters = connected_components(candidates, workspace).toDF("id", "cluster")
     clusters = workspace.store(_bands(clusters, firsts.select(F.col("first").alias("id"), "size"), percent))
     links = _cluster_links(docs, clusters, width, percent)
-    components = connected_components(small.union(links) if small is not None else links, workspace)
+    # Stored first: a task that finds links and contracts them at once would hold two Python workers.
+    links = workspace.store(small.union(links) if small is not None else links)
+    components = connected_components(links, workspace)
 
     placed = firsts.join(components, firsts["first"] == components["node"], "left").select(
         *digest, F.coalesce("component", "first").alias("component")
