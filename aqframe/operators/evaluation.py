@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aqframe.functions.labels import skill_label
 from aqframe.functions.rounding import round_half_even_int
+from aqframe.functions.stats import normal_two_sided_p
 from aqframe.operators.quality import normalize_name
 from aqframe.schema import STATION
 
@@ -123,3 +124,48 @@ def model_comparison(spark: SparkSession, stored: DataFrame, defaults=DEFAULT_SC
         (F.col("model") == BASELINE_MODEL).alias("is_baseline"),
         ((F.col("_best") == 1) & F.col("rmse").isNotNull()).alias("is_best"),
     )
+
+
+# Daily differences that spread less than this share of the squared errors are equal up to rounding.
+EQUAL_UP_TO = 1e-10
+
+
+def paired_model_test(predictions: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Every two models on the station-days that both forecast, with a test of the difference in squared error.
+
+    Stations share the weather of a day, so their errors are not independent: the difference is averaged per date
+    first, and the dates are the sample.  Rows with a null, NaN or infinite value are left out, repeats count once, and a model
+    with different values for one station-day is not compared on it.  ``better`` names a model only where
+    the difference is significant; without a spread over dates there is no test.
+
+    The models of a station-day are paired within its row, so rows are shuffled once and only sums per pair and date after that.
+    """
+    finite = [F.abs(c) < F.lit(float("inf")) for c in ("actual", "predicted")]
+    scores = F.struct("actual", "predicted")
+    rows = predictions.filter(finite[0] & finite[1]).withColumn("model", normalize_name(F.col("model")))
+    agreed = rows.groupBy(STATION, "date", "model").agg(F.min(scores).alias("_s"), F.max(scores).alias("_t")).filter("_s = _t")
+    error = F.col("_s.predicted") - F.col("_s.actual")
+    days = agreed.groupBy(STATION, "date").agg(F.array_sort(F.collect_list(F.struct("model", (error * error).alias("e2")))).alias("_m"))
+
+    def with_later(a, i):
+        return F.transform(F.slice("_m", i + 2, F.size("_m")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    pairs = days.select("date", F.explode(F.flatten(F.transform("_m", with_later))).alias("_p"))
+    a, b = F.col("_p.a.e2"), F.col("_p.b.e2")
+    daily = pairs.groupBy(F.col("_p.a.model").alias("model_a"), F.col("_p.b.model").alias("model_b"), "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(a).alias("_a"), F.sum(b).alias("_b"), F.avg(a - b).alias("_d")
+    )
+    found = daily.groupBy("model_a", "model_b").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("n_dates"),
+        F.sqrt(F.sum("_a") / F.sum("n")).alias("rmse_a"),
+        F.sqrt(F.sum("_b") / F.sum("n")).alias("rmse_b"),
+        F.avg("_d").alias("diff"),
+        F.stddev_samp("_d").alias("_sd"),
+        (F.max("_d") - F.min("_d") > F.lit(EQUAL_UP_TO) * (F.sum("_a") + F.sum("_b")) / F.sum("n")).alias("_spread"),
+    )
+    tested = found.withColumn("z", F.when(F.col("_spread"), F.col("diff") * F.sqrt("n_dates") / F.col("_sd")))
+    tested = tested.withColumn("p_value", normal_two_sided_p(F.col("z")))
+    winner = F.when(F.col("diff") < 0, F.col("model_a")).otherwise(F.col("model_b"))
+    better = F.when(F.col("p_value") < F.lit(alpha), winner)
+    return tested.select("model_a", "model_b", "n", "n_dates", "rmse_a", "rmse_b", "diff", "z", "p_value", better.alias("better"))

@@ -48,3 +48,8 @@ def run_exceedance_trend(spark: SparkSession, tables_dir: str, start: int = 2022
     """Whether each station's yearly exceedance share is worsening or improving over recent years."""
     yearly = S.exceedance_by_year(clean_daily(spark, tables_dir, ["pm25_mean"], start, end))
     return TT.exceedance_trend(yearly.filter(F.col("year").between(start, end)))
+
+
+def run_paired_model_test(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Which forecast models really differ, compared two by two on the station-days that both forecast."""
+    return E.paired_model_test(read_table(spark, tables_dir, "predictions"), alpha)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aqframe.operators import quality as Q
 from aqframe.operators.cleaning import latest_versions
+from aqframe.operators.live_check import RECORDED, live_weather_check
 from aqframe.operators.revisions import ratification_impact
 from aqframe.plans.outputs import job_path, write_table
 from aqframe.schema import COMPLETENESS_COLUMNS
@@ -74,3 +75,9 @@ def run_late_delivery_profile(spark: SparkSession, tables_dir: str, late_hours:
 def run_ratification_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How revisions changed each station-year's mean and exceedance, and which yearly alerts they turned."""
     return ratification_impact(read_table(spark, tables_dir, "daily_obs"))
+
+
+def run_live_weather_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live weather beside the recorded weather of the same station-days, to find feeds in a wrong unit."""
+    readings = parse_replies(read_table(spark, tables_dir, "weather_replies"), defaults=False)
+    return live_weather_check(readings, latest_versions(read_table(spark, tables_dir, "daily_obs"), list(RECORDED.values())))

@@ -68,9 +68,11 @@ def parsed_body(body: Column) -> Column:
     return F.when(whole, F.variant_get(listed, "$[0]", "variant")).otherwise(F.try_parse_json(repaired(F.when(~whole, body))))
 
 
-def parse_replies(replies: DataFrame, wind_factor: float = WIND_FACTOR) -> DataFrame:
+def parse_replies(replies: DataFrame, wind_factor: float = WIND_FACTOR, defaults: bool = True) -> DataFrame:
     """Add ``ok``, ``temp``, ``wind`` (km/h), ``press`` and ``error`` to each reply.
 
+    Without ``defaults``, a reading absent from a usable reply is null.
+
     Readings are rounded to one decimal by the exact binary value of the
     double.  A failed reply is a row with ``ok`` false and a reason, never an
     error of the job.
@@ -96,7 +98,8 @@ def parse_replies(replies: DataFrame, wind_factor: float = WIND_FACTOR) -> DataF
     )
 
     def reading(f: str, default: float) -> Column:
-        return F.coalesce(F.variant_get(v, f"$.current.{f}", "double"), F.lit(default))
+        sent = F.variant_get(v, f"$.current.{f}", "double")
+        return F.coalesce(sent, F.lit(default)) if defaults else sent
 
     parsed = read.withColumn("error", error)
     ok = F.col("error").isNull()
