@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
 from aqframe.functions.stats import normal_two_sided_p, safe_pearson, safe_slope, varies
-from aqframe.schema import CORRELATION_VARIABLES, DATE, SAMPLE_DRIVERS, SIGNIFICANCE_DRIVERS, STATION
+from aqframe.schema import CORRELATION_VARIABLES, DATE, DRIVER_LABELS, SAMPLE_DRIVERS, SIGNIFICANCE_DRIVERS, STATION
 
 TARGET = "pm25_mean"
 
@@ -27,6 +27,17 @@ TARGET = "pm25_mean"
 EXACT_LINE = 1e-12
 
 
+def driver_columns(chosen: Sequence[str] | None = None) -> list[str]:
+    """Columns of the drivers chosen by column name or display label, each once and in the order given; all by default."""
+    if chosen is None:
+        return list(SAMPLE_DRIVERS)
+    columns = list(dict.fromkeys(DRIVER_LABELS.get(name, name) for name in chosen))
+    unknown = [name for name in columns if name not in SAMPLE_DRIVERS]
+    if unknown or not columns:
+        raise ValueError(f"no driver {', '.join(unknown) or 'chosen'}: choose from {', '.join([*DRIVER_LABELS, *SAMPLE_DRIVERS])}")
+    return columns
+
+
 def _moment_aggs(variables: Sequence[str], pairs) -> list:
     """Population variances and covariances: one mergeable aggregate per moment."""
     aggs = [F.when(varies(F.col(v)), F.var_pop(F.col(v))).otherwise(F.lit(0.0)).alias(f"_v_{v}") for v in variables]

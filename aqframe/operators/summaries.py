@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aqframe.functions.labels import classify_band, is_winter, month_name
 from aqframe.functions.rounding import round_half_even
-from aqframe.schema import DATE, STATION
+from aqframe.schema import DATE, MEASURES, STATION
 
 GUIDELINE = 5.0
 
@@ -157,6 +157,15 @@ def daily_composite(kept: DataFrame, stations: DataFrame, by: Sequence[str]) ->
     return g.withColumn("band", classify_band(F.col("mean_pm25")))
 
 
+def daily_means(kept: DataFrame, stations: DataFrame, by: Sequence[str] = ("city_code",)) -> DataFrame:
+    """The daily table of groups of stations: the mean of each measure over the stations that reported, and all their sensors.
+
+    ``by`` names columns of the registry.  Stations missing there are left out.
+    """
+    rows = kept.select(STATION, DATE, *MEASURES, "sensor_count").join(stations.select(STATION, *by), STATION, "inner")
+    return rows.groupBy(*by, DATE).agg(*[F.avg(m).alias(m) for m in MEASURES], F.sum("sensor_count").alias("sensor_count"))
+
+
 def worst_stations_by_city(kept: DataFrame, stations: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` stations with the highest share of days above the guideline per city-year."""
     parts = _station_year_parts(kept).select(

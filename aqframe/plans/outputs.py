@@ -82,6 +82,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_csv_per(df: DataFrame, path: str, key: str, order: str) -> None:
+    """One CSV file with a header per value of ``key``, its rows sorted by ``order``.
+
+    A file lies in a folder ``<key>=<value>`` and leaves the key out.  One task writes it, so this suits tables with
+    a bounded number of rows per key, such as one a day.
+    """
+    together = df.repartition(key).sortWithinPartitions(key, order)
+    together.write.mode("overwrite").option("header", True).partitionBy(key).csv(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

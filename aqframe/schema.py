@@ -47,6 +47,17 @@ CORRELATION_VARIABLES = [
 # Drivers of the sampled scatter fits (every correlation variable but the target).
 SAMPLE_DRIVERS = CORRELATION_VARIABLES[1:]
 
+# Names under which a driver can also be chosen.
+DRIVER_LABELS = {
+    "NO₂": "no2_mean",
+    "SO₂": "so2_mean",
+    "CO": "co_mean",
+    "PM10": "pm10_mean",
+    "Temperature": "temp_avg",
+    "Wind speed": "wind_speed",
+    "Pressure": "pressure",
+}
+
 # Drivers tested for significance: all nine measures other than the target.
 SIGNIFICANCE_DRIVERS = [
     "no2_mean",
