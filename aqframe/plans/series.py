@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqframe.operators import backfill
+from aqframe.operators import backfill, imputation
 from aqframe.operators import series as T
 from aqframe.operators.cleaning import calendar_parts, latest_versions, measured_only
 from aqframe.plans import current_table
@@ -157,3 +157,24 @@ def run_backfill_from_exports(spark: SparkSession, tables_dir: str, out_dir: str
     usable, conflicts = backfill.agreed_days(matched)
     stored(conflicts, "conflicting_days")
     return stored(backfill.backfilled(clean_daily(spark, tables_dir), usable), "daily_complete")
+
+
+def run_fill_missing_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily table with every missing day and measure estimated from all stations.
+
+    Beside it, the error of such estimates per measure on withheld runs of 30 days, compared with linear interpolation.
+    """
+
+    def store_as(folder: str):
+        return lambda rows, table: write_table(rows, job_path(spark, "fill_missing_days", f"{folder}{table}", out_dir, None if out_dir else tables_dir))
+
+    stored = store_as("")
+    stations = read_table(spark, tables_dir, "stations")
+    current = stored(latest_versions(read_table(spark, tables_dir, "daily_obs"), [*MEASURES, "sensor_count"]), "current")
+
+    trial = store_as("trial_")
+    seen = trial(imputation.all_days(current.filter(~imputation.withheld()), stations), "days")
+    stored(imputation.trial_errors(imputation.with_estimates(seen, trial), current.filter(imputation.withheld())), "trial_errors")
+
+    days = stored(imputation.all_days(current, stations), "days")
+    return stored(imputation.filled(imputation.with_estimates(days, stored)), "daily_filled")
