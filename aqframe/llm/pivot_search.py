@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
 
-#: Candidates and queries per task, and pivots per chunk of candidates.
+#: Candidates and queries per task, and pivots per chunk of candidates.  Each candidate is sent out once per
+#: chunk of queries and the other way round, so chunks of equal size send the least.
 CHUNK_CANDIDATES = 32_768
-CHUNK_QUERIES = 2_048
+CHUNK_QUERIES = 32_768
 PIVOTS = 48
 
 _FIRST_BATCH = 1_024
@@ -48,7 +49,7 @@ class PivotTable:
         query = query.astype(np.float64)
         square = float(query @ query)
         to_pivots = np.sqrt(np.maximum(square + self._top - 2 * (self._pivots @ query), 0))
-        apart = np.abs(self._distances - to_pivots).max(axis=1)
+        apart = np.abs(self._distances - to_pivots).max(axis=1, initial=0.0)
         return (square + self._top - apart**2) / 2 + 1e-9 * (square + self._top) + 1e-3
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +79,14 @@ def greatest_products(queries: DataFrame, candidates: DataFrame, k: int) -> Data
     Both tables have ``id`` and ``vector`` (whole numbers, without nulls; shorter vectors count as if
     filled up with zeros).  A candidate with a query's own id is left out for that query.
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``, ties to the smaller id; fewer
-    rows where there are fewer candidates.  Products must fit 64 bits.
+    rows where there are fewer candidates.  Products must fit 64 bits.  A repeated query counts once, an id asked with
+    different vectors ranks the products of all of them together, and repeated candidates each take a rank.
 
     Queries and candidates meet in blocks, so that a task holds a chunk of each,
     whatever their number, and returns ``k`` rows per query.
     """
     ship_package(queries.sparkSession)
+    queries = queries.select("id", "vector").distinct()
     size = candidates.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("d")).first()
     asked = queries.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("d")).first()
     parts, blocks = size["n"] // CHUNK_CANDIDATES + 1, asked["n"] // CHUNK_QUERIES + 1

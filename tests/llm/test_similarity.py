@@ -123,6 +123,14 @@ def test_greatest_products_as_by_all_pairs(spark, monkeypatch):
         best = sorted((-int(rows[i] @ rows[j]), j) for j in range(250) if j != i)[:4]
         assert [found[i, rank + 1] for rank in range(4)] == [(j, -score) for score, j in best]
     assert greatest_products(frame.where("id = 1"), frame.where("id < 3"), 4).count() == 2
+    assert greatest_products(frame.where("false"), frame, 4).count() == greatest_products(frame, frame.where("false"), 4).count() == 0
+
+
+def test_a_repeated_query_gets_each_neighbour_once(spark):
+    rows = [(1, [1, 0], "a"), (1, [1, 0], "b"), (2, [5, 1], "a"), (3, [4, 1], "a"), (3, [4, 1], "a")]
+    frame = spark.createDataFrame(rows, "id long, vector array<long>, asks string")
+    found = greatest_products(frame.where("id = 1"), frame, 4).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 5), (1, 2, 3, 4), (1, 3, 3, 4)]
 
 
 def test_one_row_of_each_text_stays_whatever_its_id(spark):
