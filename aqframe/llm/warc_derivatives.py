@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -27,6 +28,9 @@ _BREAKS |= {"h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "n
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BATCH_BYTES = 16 << 20
 
+#: Headers that zlib is told to expect; "deflate" comes with its own or without any.
+GZIP, ZLIB, BARE = 31, 15, -15
+
 SCHEMA = "warc_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block binary"
 
 
@@ -82,6 +86,79 @@ def split_http(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def without_chunks(body: bytes) -> bytes:
+    """A chunked body put together, as far as it goes; one stored without chunk marks stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        length = re.fullmatch(rb"([0-9a-fA-F]+)[ \t]*(;.*)?", body[at:end]) if end > at else None
+        if not length:
+            return b"".join(parts) or body
+        size = int(length[1], 16)
+        if not size:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts)
+
+
+def _inflated(data: bytes, form: int) -> bytes:
+    """The text of all compressed members up to the first fault; an error if there is none.
+
+    Data without a header (a negative form) could be anything, so they must be intact.
+    """
+    out = []
+    while data:
+        reader = zlib.decompressobj(form)
+        try:
+            out.append(reader.decompress(data))
+        except zlib.error:
+            if not out:
+                out.append(_before_fault(data, form))
+            break
+        if form < 0 and not reader.eof:
+            raise zlib.error("no end")
+        data = reader.unused_data if form == GZIP else b""
+    return b"".join(out)
+
+
+def _before_fault(data: bytes, form: int) -> bytes:
+    reader, out = zlib.decompressobj(form), []
+    try:
+        for at in range(len(data)):
+            out.append(reader.decompress(data[at : at + 1]))
+    except zlib.error:
+        if form < 0 or not any(out):
+            raise
+    return b"".join(out)
+
+
+def decompressed(body: bytes, encoding: str) -> bytes | None:
+    """A body without its gzip or deflate codings, as far as it is intact; null where it can't be read.
+
+    Archives often store a body decompressed and keep its header, so one that is not compressed stays as it is.
+    """
+    for coding in reversed([c.strip().lower() for c in encoding.split(",")]):
+        if coding in ("", "identity"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            return None
+        if coding == "deflate":
+            forms = (ZLIB, BARE)
+        elif body.startswith(b"\x1f\x8b"):
+            forms = (GZIP,)
+        else:
+            continue
+        for form in forms:
+            try:
+                body = _inflated(body, form)
+                break
+            except zlib.error:
+                if form == GZIP:
+                    return None
+    return body
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:4096])
     try:
@@ -98,9 +175,13 @@ def _lines(text: str) -> str:
 def derive(record_id: str, target: str, date: str, block: bytes, digest: str | None) -> list[tuple]:
     """The records derived from one response, as rows of :data:`SCHEMA`."""
     status, http, body = split_http(block)
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = without_chunks(body)
     kind = http.get("content-type", "").partition(";")[0].strip().lower()
     source = {"WARC-Refers-To": record_id, "WARC-Target-URI": target, "WARC-Date": date}
     source["WARC-Payload-Digest"] = digest or payload_digest(body)
+    plain = decompressed(body, http.get("content-encoding", ""))
+    readable, body = plain is not None, plain or b""
     page = _Page()
     html = kind in ("text/html", "application/xhtml+xml") or (not kind and b"<" in body[:512])
     if html:
@@ -110,7 +191,7 @@ def derive(record_id: str, target: str, date: str, block: bytes, digest: str | N
     fields += [("title", " ".join("".join(page.title).split()))] if page.title else []
     fields += [("outlink", urljoin(target, link) if _joins(target, link) else link) for link in page.links]
     made = [("metadata", "application/warc-fields", "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in fields))]
-    if html or kind == "text/plain":
+    if readable and (html or kind == "text/plain"):
         text = "".join(page.texts) if html else _decoded(body, http.get("content-type", ""))
         made.append(("conversion", "text/plain; charset=utf-8", _lines(text)))
     rows = []
@@ -138,6 +219,9 @@ def derived_records(responses: DataFrame) -> DataFrame:
     binary) and ``payload_digest`` (computed where null).  Returns rows of ``warc_type``, ``record_id``,
     ``refers_to``, ``target_uri``, ``headers`` and ``block``.
 
+    Chunked, gzip and deflate bodies are read; one in another coding gives no conversion.  The payload digest covers the body
+    without chunk marks, still compressed.
+
     A null or empty block gives a metadata record without fields and no
     conversion; null names count as empty.  Repeated responses give repeated
     records with the same ids.  Other columns are not read.

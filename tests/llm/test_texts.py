@@ -1,3 +1,6 @@
+import gzip
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +8,7 @@ from aqframe.llm.chat_windows import chat_windows, escaped, read_windows, unesca
 from aqframe.llm.license_notices import license_notices, notice_templates
 from aqframe.llm.mixing import mix_sources, repeated
 from aqframe.llm.quality import fit_rules, with_quality
-from aqframe.llm.warc_derivatives import derived_records, payload_digest
+from aqframe.llm.warc_derivatives import decompressed, derived_records, payload_digest, without_chunks
 
 
 def test_controls_are_escaped_reversibly(spark):
@@ -125,3 +128,30 @@ def test_derived_records_link_to_their_response(spark):
     assert text.headers["WARC-Payload-Digest"] == payload_digest(page.partition(b"\r\n\r\n")[2])
     assert text.headers["WARC-Block-Digest"] == payload_digest(bytes(text.block))
     assert b"title: T & U\r\noutlink: http://e.org/l\r\n" in bytes(found["<r0>", "metadata"].block)
+
+
+def test_encoded_bodies_are_read(spark):
+    # Made-up bodies in the forms that servers send and archives store.
+    text = ("<p>" + " ".join(f"word{n}" for n in range(5000)) + "</p>").encode()
+    bare = zlib.compressobj(wbits=-15)
+    bare = bare.compress(text) + bare.flush()
+    zipped = gzip.compress(text[:9000]) + gzip.compress(text[9000:])
+    for coding, body in (("gzip", zipped), ("deflate", zlib.compress(text)), ("deflate", bare), ("deflate, gzip", gzip.compress(bare))):
+        assert decompressed(body, coding) == text
+    for coding in ("gzip", "deflate", "", "identity"):
+        assert decompressed(text, coding) == text and decompressed(b"", coding) == b""
+    assert decompressed(text, "br") is None and decompressed(b"\x1f\x8bjunk", "gzip") is None
+    broken = gzip.compress(text)
+    assert text.startswith(decompressed(broken[:-3000], "gzip")) and len(decompressed(broken[:-3000], "gzip")) > 1000
+    assert text.startswith(decompressed(broken[:5000] + b"\xff" * 3000, "gzip")[:9000])
+
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (zipped[:700], zipped[700:])) + b"0\r\n\r\n"
+    assert without_chunks(chunked) == zipped and without_chunks(text) == text and without_chunks(b"") == b""
+    assert zipped.startswith(without_chunks(chunked[:900])) and len(without_chunks(chunked[:900])) > 800
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: %s\r\nTransfer-Encoding: chunked\r\n\r\n"
+    rows = [("r1", "u", "d", bytearray(head % b"gzip" + chunked), None), ("r2", "u", "d", bytearray(head % b"br" + chunked), None)]
+    schema = "record_id string, target_uri string, date string, block binary, payload_digest string"
+    found = {(r.refers_to, r.warc_type): r for r in derived_records(spark.createDataFrame(rows, schema)).collect()}
+    assert set(found) == {("r1", "metadata"), ("r1", "conversion"), ("r2", "metadata")}
+    assert bytes(found["r1", "conversion"].block) == text[3:-4]
+    assert found["r1", "metadata"].headers["WARC-Payload-Digest"] == payload_digest(zipped)
