@@ -3,36 +3,38 @@
 Unit vectors with a cosine of at least ``t`` have a squared distance of at most
 ``2 - 2t``.  After a seeded rotation the vectors are cut into blocks of few
 dimensions; in at least one block a linked pair then differs by no more than the
-block's proportional share of that budget.  Each block is joined by range:
-its space is divided into the cells of sampled pivots, and a vector is sent to
-every cell that its range reaches.  Pairs within range are verified by
-their exact cosine, and counted in the first block that brings them together.
-
-Equal vectors are joined as one.  Cells with many vectors are compared in
-chunks by separate tasks, and only counts and the links that span a group
-leave a task.
+block's proportional share of that budget.  Pairs within range in a block are
+verified by their exact cosine, and counted in the first block that brings them together.
+
+Equal vectors are joined as one.  Each vector lies in one chunk, with others of the same
+nearest pivot, and every two chunks are compared by a task of their own, block by
+block as far as their ranges meet.  Tasks read the chunks where they are stored, so disk space grows
+with the vectors and not with their pairs.  Only counts and the links that span a group leave a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
 from aqframe.llm.components import connected_components, least_connected
 from aqframe.llm.storage import Workspace
 
-#: Vectors per pivot, pivots at most, and vectors per chunk of a cell: more than ranges usually bring into a cell, so that
-#: only crowded cells are cut and sent out in pairs of chunks.
-CELL_VECTORS = 20_000
-MOST_PIVOTS = 1_024
-CHUNK_VECTORS = 64_000
+#: Vectors per pivot and pivots at most, and vectors and bytes per chunk, beyond which the vectors of a pivot are cut.
+CELL_VECTORS = 8_000
+MOST_PIVOTS = 32
+CHUNK_VECTORS = 32_000
+CHUNK_BYTES = 32_000_000
 
-_ROWS = 256
+#: Vectors of either chunk compared at once.
+_ROWS = 512
+_COLUMNS = 4_096
 #: Pairs verified at once, and the share of possible pairs from which whole blocks are compared first.
 _PAIRS = 50_000
 _DENSE = 0.01
@@ -51,6 +53,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+@cache
 def rotation(size: int) -> np.ndarray:
     """A random orthogonal matrix, the same on every worker."""
     return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
@@ -65,13 +68,11 @@ def _block_budget(part: slice, size: int, threshold: float) -> float:
     return (2 - 2 * threshold) * (part.stop - part.start) / size + 1e-9
 
 
-def reached_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's own cell, and a table of the cells that its range reaches."""
-    squares = (points**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * points @ pivots.T
-    own = squares.argmin(1)
-    apart = np.linalg.norm(pivots[own][:, None, :] - pivots[None, :, :], axis=2) if len(pivots) > 1 else np.zeros((len(own), 1))
-    beyond = squares - squares[np.arange(len(own)), own][:, None]
-    return own, beyond <= 2 * apart * (radius + 1e-9) + 1e-9
+def _ranges_meet(a: np.ndarray, b: np.ndarray, budget: float) -> bool:
+    """Whether two sets of points can hold a pair within a squared distance, going by their centres and radii."""
+    centres = a.mean(0), b.mean(0)
+    radii = [np.linalg.norm(points - centre, axis=1).max() for points, centre in zip((a, b), centres, strict=True)]
+    return np.linalg.norm(centres[0] - centres[1]) <= sum(radii) + budget**0.5 + 1e-6
 
 
 def _may_be_in_range(a: np.ndarray, b: np.ndarray, budget: float) -> np.ndarray:
@@ -105,10 +106,34 @@ def linked_pairs(probes: np.ndarray, listed: np.ndarray, block: int, blocks: int
     return left, right
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Equally long binary vectors as rows of doubles."""
-    held = b"".join(v.as_py() for v in column)
-    return np.frombuffer(held, dtype=np.float64).reshape(len(column), -1)
+def _chunk_links(
+    chunks: tuple[np.ndarray, np.ndarray], ids: tuple[np.ndarray, np.ndarray], copies: tuple[np.ndarray, np.ndarray], same: bool, blocks: int, threshold: float
+) -> pa.RecordBatch:
+    """Link counts of the vectors of two chunks, or of one with itself, and edges that span the linked groups."""
+    one, two = chunks
+    counts = [np.zeros(len(part), dtype=np.int64) for part in chunks]
+    edges = [(ids[0][:0], ids[0][:0])]
+    for block, part in enumerate(block_slices(one.shape[1], blocks)):
+        if not same and not _ranges_meet(one[:, part], two[:, part], _block_budget(part, one.shape[1], threshold)):
+            continue
+        for at in range(0, len(one), _ROWS):
+            for to in range(at // _COLUMNS * _COLUMNS if same else 0, len(two), _COLUMNS):
+                left, right = linked_pairs(one[at : at + _ROWS], two[to : to + _COLUMNS], block, blocks, threshold)
+                left, right = at + left, to + right
+                if same:
+                    left, right = left[left < right], right[left < right]
+                if len(left):
+                    np.add.at(counts[0], left, copies[1][right])
+                    np.add.at(counts[1], right, copies[0][left])
+                    edges.append(least_connected(ids[0][left], ids[1][right]))
+    nodes, least = least_connected(*(np.concatenate(side) for side in zip(*edges, strict=True)))
+    linked = [own[found > 0] for own, found in zip(ids, counts, strict=True)]
+    columns = [
+        np.concatenate((*linked, nodes)),
+        np.concatenate((*linked, least)),
+        np.concatenate((*(found[found > 0] for found in counts), np.zeros(len(nodes), np.int64))),
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["id", "other", "links"])
 
 
 def similar_vectors(
@@ -144,56 +169,43 @@ def similar_vectors(
             column = batch.column(2)
             sizes = column.value_lengths().to_numpy()
             for size in np.unique(sizes):
-                picked = np.flatnonzero(sizes == size)
-                rows = column.take(pa.array(picked)).flatten().to_numpy().reshape(-1, size)
-                turned = unit_rows(rows) @ rotation(int(size))
-                centres = unit_rows(np.array(pivots.get(int(size), [np.eye(size)[0]]))) @ rotation(int(size))
-                held = pa.array([v.tobytes() for v in turned], pa.binary())
-                for block, part in enumerate(block_slices(int(size), blocks)):
-                    radius = _block_budget(part, int(size), threshold) ** 0.5
-                    own, reached = reached_cells(turned[:, part], centres[:, part], radius)
-                    row, cell = np.nonzero(reached)
-                    at = pa.array(picked[row])
-                    fixed = [pa.array(np.full(len(row), v, np.int32)) for v in (size, block)]
-                    placed = [pa.array(cell.astype(np.int32)), pa.array(own[row] == cell)]
-                    columns = [batch.column(0).take(at), batch.column(1).take(at), *fixed, *placed, held.take(pa.array(row))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "copies", "size", "block", "cell", "own", "held"])
-
-    schema = "id bigint, copies bigint, size int, block int, cell int, own boolean, held binary"
-    cells = distinct.select("id", "copies", "vector").mapInArrow(assign, schema)
-    place = ["size", "block", "cell"]
-    chunks = cells.groupBy(*place).agg((F.floor(F.count("*") / CHUNK_VECTORS) + 1).cast("int").alias("chunks"))
-    part = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
-    dealt = cells.join(workspace.store(chunks), place).withColumn("part", part)
-    pairs = F.expr("array_distinct(flatten(transform(sequence(0, chunks - 1), k -> array(struct(part as i, k as j), struct(k as i, part as j)))))")
-    dealt = dealt.withColumn("task", F.explode(pairs)).select("*", "task.i", "task.j").drop("task")
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        own, part = table["own"].to_numpy(), table["part"].to_numpy()
-        matrix, block = _matrix(table["held"]), table["block"][0].as_py()
-        probes = np.flatnonzero(own & (part == table["i"].to_numpy()))
-        listed = np.flatnonzero(part == table["j"].to_numpy())
-        held = matrix[listed]
-        counts, edges = np.zeros(len(probes), dtype=np.int64), [(ids[:0], ids[:0])]
-        for at in range(0, len(probes), _ROWS):
-            rows = probes[at : at + _ROWS]
-            left, right = linked_pairs(matrix[rows], held, block, blocks, threshold)
-            others = ids[rows][left] != ids[listed][right]
-            left, right = left[others], right[others]
-            np.add.at(counts, at + left, copies[listed][right])
-            edges.append(least_connected(ids[rows][left], ids[listed][right]))
-        nodes, least = least_connected(*(np.concatenate(side) for side in zip(*edges, strict=True)))
-        some = counts > 0
-        return pa.table(
-            {
-                "id": np.concatenate((ids[probes][some], nodes)),
-                "other": np.concatenate((ids[probes][some], least)),
-                "links": np.concatenate((counts[some], np.zeros(len(nodes), np.int64))),
-            }
-        )
-
-    found = dealt.groupBy(*place, "i", "j").applyInArrow(compare, "id bigint, other bigint, links bigint")
+                picked = pa.array(np.flatnonzero(sizes == size))
+                rows = unit_rows(column.take(picked).flatten().to_numpy().reshape(-1, size))
+                centres = unit_rows(np.array(pivots.get(int(size), [np.eye(size)[0]])))
+                cell = (rows @ centres.T).argmax(1).astype(np.int32)
+                held = pa.array([v.tobytes() for v in rows @ rotation(int(size))], pa.binary())
+                columns = [batch.column(0).take(picked), batch.column(1).take(picked), pa.array(np.full(len(rows), size, np.int32)), pa.array(cell), held]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "copies", "size", "cell", "held"])
+
+    cells = distinct.select("id", "copies", "vector").mapInArrow(assign, "id bigint, copies bigint, size int, cell int, held binary")
+    most = F.least(F.lit(CHUNK_VECTORS), F.ceil(F.lit(CHUNK_BYTES) / (8 * F.col("size"))))
+    parts = cells.groupBy("size", "cell").agg((F.floor(F.count("*") / most) + 1).cast("int").alias("parts"))
+    # One row per pivot and length of vectors.
+    first = F.sum("parts").over(Window.orderBy("size", "cell")) - F.col("parts")
+    parts = workspace.store(parts.withColumn("first", first))
+    chunk = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int")
+    dealt = cells.join(parts, ["size", "cell"]).select(chunk.alias("chunk"), "size", "id", "copies", "held")
+
+    def pack(table: pa.Table) -> pa.Table:
+        packed = {name: [table[name].to_numpy().tobytes()] for name in ("id", "copies")}
+        packed["held"] = [b"".join(v.as_py() for v in table["held"])]
+        return pa.table({"chunk": table["chunk"][:1], "size": table["size"][:1], **packed})
+
+    chunks = workspace.store(dealt.groupBy("chunk").applyInArrow(pack, "chunk int, size int, id binary, copies binary, held binary"))
+    # One chunk per partition, so that a task of the product below holds two of them.
+    alone = chunks.repartitionById(max(parts.agg(F.sum("parts")).first()[0] or 0, 1), F.col("chunk"))
+    one, two = (alone.select(*[F.col(name).alias(f"{name}_{side}") for name in alone.columns]) for side in "ab")
+    pairs = one.hint("shuffle_replicate_nl").join(two, F.expr("size_a = size_b and chunk_a <= chunk_b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                held = {name: batch.column(name)[row] for name in batch.schema.names}
+                sides = {name: tuple(np.frombuffer(held[f"{name}_{side}"].as_buffer(), np.int64) for side in "ab") for name in ("id", "copies")}
+                matrices = tuple(np.frombuffer(held[f"held_{side}"].as_buffer()).reshape(-1, held["size_a"].as_py()) for side in "ab")
+                yield _chunk_links(matrices, sides["id"], sides["copies"], held["chunk_a"].as_py() == held["chunk_b"].as_py(), blocks, threshold)
+
+    found = pairs.mapInArrow(compare, "id bigint, other bigint, links bigint")
     found = workspace.store(found)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "other"), workspace).withColumnRenamed("node", "id")

@@ -113,6 +113,16 @@ def test_vectors_are_linked_as_by_all_pairs(vectors, monkeypatch):
     assert {r.id: (r.n_links, r.component_id) for r in similar_vectors(frame).collect()} == expected
 
 
+def test_each_vector_is_dealt_to_one_chunk(vectors, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_VECTORS", 20)
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *args: stored.append(store(*args)) or stored[-1])
+    similar_vectors(vectors[0])
+    chunks = [table for table in stored if "held" in table.columns]
+    distinct = 270 + 1  # 30 of the 300 rows are copies of one, and one vector is shorter
+    assert [sum(len(row.id) // 8 for row in table.collect()) for table in chunks] == [distinct]
+
+
 def test_greatest_products_as_by_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "CHUNK_CANDIDATES", 70)
     monkeypatch.setattr(pivot_search, "CHUNK_QUERIES", 20)
