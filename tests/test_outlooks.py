@@ -1,8 +1,9 @@
 """Outlooks under current and given conditions, replayed outlooks and weather sensitivity."""
 
 import numpy as np
+import pyarrow as pa
 
-from aqframe.operators import neural
+from aqframe.operators import neural, outlook
 from aqframe.operators.evaluation import on_shared_days
 from aqframe.operators.outlook import recursive_forecast
 from aqframe.plans import forecast as jobs
@@ -72,3 +73,9 @@ def test_models_are_compared_on_the_days_that_all_forecast(spark):
     rows = [(1, m, d, 1.0, p) for m, d, p in [("a", 1, 1.0), ("A", 2, 1.0), ("b", 2, 2.0), ("b", 3, 2.0), ("a", 4, 1.0), ("b", 4, None)]]
     table = spark.createDataFrame(rows, "station_id long, model string, date int, actual double, predicted double")
     assert {(r.model, r.date) for r in on_shared_days(table).collect()} == {("a", 2), ("b", 2)}
+
+
+def test_windows_reach_the_model_in_bounded_arrays():
+    held = np.random.default_rng(5).random((1000, 3, 4))
+    parts = list(outlook.window_arrays(pa.array(held.tolist())))
+    assert max(map(len, parts)) <= neural.CHUNK and np.array_equal(np.concatenate(parts), held)
