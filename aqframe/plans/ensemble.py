@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqframe.executors import spread_by
 from aqframe.functions.labels import classify_band
 from aqframe.functions.rounding import round_like_python
 from aqframe.operators import learning as L
@@ -41,7 +42,8 @@ def ensemble_outlook(histories: DataFrame, model: PipelineModel, horizon: int =
     keys = [name for name in histories.columns if name not in ("last_date", "history", *SC.WEATHER)]
     state = histories.withColumn("forecasts", F.array().cast("array<double>"))
     for step in range(1, horizon + 1):
-        known = F.concat("history", "forecasts")
+        # Dealt out anew, the rows of a step wait for those before it, so that a task runs one Python worker, not one per step.
+        state, known = spread_by(state, keys), F.concat("history", "forecasts")
         rows = state.select(
             "*",
             *[F.element_at(known, -lag).alias(f"lag_{lag}") for lag in (1, 2, 7)],
