@@ -14,11 +14,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqframe.operators.cleaning import is_present
+from aqframe.operators.cleaning import complete_condition, is_present
 from aqframe.schema import DATE, MEASURES, STATION
 
-#: Groups with an effect of their own, each on what the ones before leave over.
-LEVELS = (["month"], [STATION], [STATION, "month"], [DATE], ["city_code", DATE])
+#: Columns that rows are kept together by: stations, and those of a city next to each other.
+TOGETHER = ["area", STATION]
 
 #: Measures with additive effects; all others are modelled on a log scale.
 ADDITIVE = ("temp_avg", "pressure")
@@ -36,6 +36,11 @@ def _not_negative(value: Column) -> Column:
     return F.when(value < 0, F.lit(0.0)).otherwise(value)
 
 
+def _lacking() -> Column:
+    """Whether a row lacks a measure."""
+    return ~complete_condition(MEASURES)
+
+
 def _scaled(measure: str) -> Column:
     """A finite value on the scale of its effects, else null."""
     return _finite(measure) if measure in ADDITIVE else F.log1p(_not_negative(_finite(measure)))
@@ -48,53 +53,94 @@ def _unscaled(measure: str, value: Column) -> Column:
 
 
 def all_days(current: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per station and calendar day from its first to its last row; added days hold nulls."""
-    following = F.lead(DATE).over(Window.partitionBy(STATION).orderBy(DATE))
+    """One row per station and calendar day from its first to its last row; added days hold nulls.
+
+    Rows are laid out by city and station, so that a caller who persists them moves them only once: sums per station
+    need no further shuffle, and those per city and date shrink before theirs.
+    """
+    listed = stations.groupBy(STATION).agg(F.min("city_code").alias("area"), F.collect_list(F.struct("city_code")).alias("_listed"))
+    together = current.select(STATION, DATE, *MEASURES, "sensor_count").join(listed, STATION, "left").repartitionByRange(*TOGETHER)
+    following = F.lead(DATE).over(Window.partitionBy(*TOGETHER).orderBy(DATE))
     last = F.coalesce(F.date_sub(following, 1), F.col(DATE))
-    days = current.select(STATION, F.col(DATE).alias("_from"), *MEASURES, "sensor_count", last.alias("_to"))
+    days = together.withColumn("_to", last).withColumnRenamed(DATE, "_from")
     days = days.select("*", F.explode(F.sequence("_from", "_to")).alias(DATE))
     held = [F.when(F.col(DATE) == F.col("_from"), F.col(c)).alias(c) for c in [*MEASURES, "sensor_count"]]
-    return days.select(STATION, DATE, F.month(DATE).alias("month"), *held).join(stations.select(STATION, "city_code"), STATION, "left")
+    days = days.select(*TOGETHER, DATE, F.month(DATE).alias("month"), *held, F.inline_outer("_listed"))
+    return days.sortWithinPartitions(*TOGETHER, "month", DATE)
+
+
+def _left(measure: str) -> Column:
+    """What the effects so far leave over of a value."""
+    return _scaled(measure) - F.col(f"_e_{measure}")
 
 
-def _effects(days: DataFrame, keys: Sequence[str], name: str, store: Store) -> DataFrame:
-    """The effect of each group on each measure, as columns ``_f_<measure>``."""
-    left = {m: _scaled(m) - F.col(f"_e_{m}") for m in MEASURES}
-    sums = [f(left[m]).alias(f"_{c}_{m}") for m in MEASURES for c, f in (("n", F.count), ("s", F.sum))]
-    squares = [F.sum(left[m] * left[m]).alias(f"_q_{m}") for m in MEASURES]
-    groups = store(days.groupBy(*keys).agg(*sums, *squares), name)
+def _sums(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number, sum and sum of squares per group of what is left over of each measure."""
+    sums = [f(_left(m)).alias(f"_{c}_{m}") for m in MEASURES for c, f in (("n", F.count), ("s", F.sum))]
+    return days.groupBy(*keys).agg(*sums, *[F.sum(_left(m) * _left(m)).alias(f"_q_{m}") for m in MEASURES])
+
+
+def _effects(groups: DataFrame) -> dict[str, Callable[[Column, Column], Column]]:
+    """Per measure, how the effect of a group follows from its number and sum of values."""
     # What two members of a group have in common is the mean product over all such pairs.
     moments = []
     for m in MEASURES:
         n, s, q = (F.col(f"_{c}_{m}") for c in "nsq")
         moments += [F.sum(s * s - q).alias(f"c_{m}"), F.sum(n * (n - F.lit(1.0))).alias(f"p_{m}"), F.sum(q).alias(f"q_{m}"), F.sum(n).alias(f"n_{m}")]
     found = groups.agg(*moments).first()
-    effects = []
-    for m in MEASURES:
+
+    def effect(m: str) -> Callable[[Column, Column], Column]:
         common = found[f"c_{m}"] / found[f"p_{m}"] if found[f"p_{m}"] else 0.0
-        if common > 0:
-            own = max(found[f"q_{m}"] / found[f"n_{m}"] - common, 0.0)
-            effect = F.when(F.col(f"_n_{m}") > 0, F.col(f"_s_{m}") / (F.col(f"_n_{m}") + F.lit(own / common)))
-        else:
-            effect = F.lit(None).cast("double")
-        effects.append(effect.alias(f"_f_{m}"))
-    return groups.select(*keys, *effects)
+        if not common > 0:
+            return lambda n, s: F.lit(0.0)
+        own = max(found[f"q_{m}"] / found[f"n_{m}"] - common, 0.0)
+        return lambda n, s: F.when(n > 0, s / (n + F.lit(own / common))).otherwise(F.lit(0.0))
 
+    return {m: effect(m) for m in MEASURES}
 
-def with_estimates(days: DataFrame, store: Store) -> DataFrame:
-    """Add an estimate ``_e_<measure>`` of every measure to each row of :func:`all_days`, whether or not it holds the measure.
+
+def estimates(days: DataFrame, store: Store) -> DataFrame:
+    """The rows of :func:`all_days` that lack a measure, with an estimate ``_e_<measure>`` of every measure.
 
     A measure without a finite value anywhere has none.  The driver sees a few numbers per measure and level only.
     """
     means = days.agg(*[F.avg(_scaled(m)).alias(m) for m in MEASURES]).first()
     out = days.select("*", *[F.lit(means[m]).cast("double").alias(f"_e_{m}") for m in MEASURES])
-    for keys in LEVELS:
-        effects = _effects(out, keys, "effects_" + "_".join(keys), store)
-        grown = {f"_e_{m}": F.col(f"_e_{m}") + F.coalesce(F.col(f"_f_{m}"), F.lit(0.0)) for m in MEASURES}
-        out = out.join(effects, list(keys), "left").withColumns(grown).drop(*[f"_f_{m}" for m in MEASURES])
+    n, s, q, f = ({m: F.col(f"_{c}_{m}") for m in MEASURES} for c in "nsqf")
+
+    months = store(_sums(out, ["month"]), "effects_month")
+    effects = _effects(months)
+    out = out.join(months.select("month", *[effects[m](n[m], s[m]).alias(f"_f_{m}") for m in MEASURES]), "month")
+    out = out.withColumns({f"_e_{m}": F.col(f"_e_{m}") + f[m] for m in MEASURES}).drop(*[f"_f_{m}" for m in MEASURES])
+
+    for keys in (TOGETHER, [*TOGETHER, "month"]):
+        effects, group = _effects(_sums(out, keys)), Window.partitionBy(*keys)
+        # Named first, since a window expression is computed again wherever it is used.
+        sums = {f"_{c}_{m}": g(_left(m)).over(group) for m in MEASURES for c, g in (("n", F.count), ("s", F.sum))}
+        out = out.withColumns(sums).withColumns({f"_e_{m}": F.col(f"_e_{m}") + effects[m](n[m], s[m]) for m in MEASURES}).drop(*sums)
+
+    # Sums per city and date also tell those per date, and what the effects of dates leave over of them.
+    cities = store(_sums(out, ["city_code", DATE]), "effects_city_code_date")
+    dates = cities.groupBy(DATE).agg(*[F.sum(c).alias(c) for c in cities.columns if c.startswith("_")])
+    effects = _effects(dates)
+    cities = cities.join(dates.select(DATE, *[effects[m](n[m], s[m]).alias(f"_f_{m}") for m in MEASURES]), DATE)
+    less = {f"_s_{m}": s[m] - n[m] * f[m] for m in MEASURES} | {f"_q_{m}": q[m] - f[m] * (s[m] * F.lit(2.0) - n[m] * f[m]) for m in MEASURES}
+    cities = cities.withColumns(less)
+    effects = _effects(cities)
+    # Stations outside the registry are of no common city.
+    both = [(f[m] + F.when(F.col("city_code").isNotNull(), effects[m](n[m], s[m])).otherwise(F.lit(0.0))).alias(f"_f_{m}") for m in MEASURES]
+    found = cities.select(F.col("city_code").alias("_city"), F.col(DATE).alias("_date"), *both)
+    # These groups can be many, so only rows in need of an estimate are moved to them.
+    out = out.filter(_lacking()).join(found, F.col("city_code").eqNullSafe(F.col("_city")) & (F.col(DATE) == F.col("_date")))
+    out = out.withColumns({f"_e_{m}": F.col(f"_e_{m}") + f[m] for m in MEASURES}).drop("_city", "_date", *[f"_f_{m}" for m in MEASURES])
     return out.withColumns({f"_e_{m}": _unscaled(m, F.col(f"_e_{m}")) for m in MEASURES})
 
 
+def with_estimates(days: DataFrame, store: Store) -> DataFrame:
+    """All rows of :func:`all_days`, those that lack a measure with their :func:`estimates`."""
+    return estimates(days, store).unionByName(days.filter(~_lacking()), allowMissingColumns=True)
+
+
 def filled(estimated: DataFrame) -> DataFrame:
     """Held values unchanged, the others estimated and listed in ``filled``."""
     missing = {m: ~F.coalesce(is_present(F.col(m)), F.lit(False)) for m in MEASURES}
@@ -109,22 +155,33 @@ def withheld(run_days: int = 30, one_in: int = 10) -> Column:
     return F.pmod(F.xxhash64(STATION, run), F.lit(one_in)) == 0
 
 
-def _interpolated(measure: str) -> Column:
-    """The value on the line between the nearest days before and after that hold a finite one."""
-    here = F.when(_finite(measure).isNotNull(), F.struct(F.col(DATE).alias("d"), F.col(measure).alias("v")))
+def for_trial(days: DataFrame) -> DataFrame:
+    """The rows of :func:`all_days` without the measures of withheld days.
+
+    Those are kept as ``_v_<measure>``.  Beside them, ``_i_<measure>`` is the value on the line between the nearest days before
+    and after that hold a finite one.
+    """
+    hidden = days.withColumns({f"_v_{m}": F.when(withheld(), _finite(m)) for m in MEASURES})
+    out = hidden.withColumns({m: F.when(~withheld(), F.col(m)) for m in MEASURES})
     # Two growing frames; one that shrinks towards the end would be gone through anew for every row.
-    before, after = (F.last(here, True).over(Window.partitionBy(STATION).orderBy(o)) for o in (F.asc(DATE), F.desc(DATE)))
-    span = F.datediff(after["d"], before["d"])
-    share = F.when(span > 0, F.datediff(F.col(DATE), before["d"]) / span).otherwise(F.lit(0.0))
-    return before["v"] + (after["v"] - before["v"]) * share
-
-
-def trial_errors(estimated: DataFrame, hidden: DataFrame) -> DataFrame:
-    """Mean absolute error of the estimates per measure on hidden station-days, beside linear interpolation on the same days."""
-    tried = estimated.select(STATION, DATE, *[f"_e_{m}" for m in MEASURES], *[_interpolated(m).alias(f"_i_{m}") for m in MEASURES])
-    both = tried.join(hidden.select(STATION, DATE, *[_finite(m).alias(m) for m in MEASURES]), [STATION, DATE])
-    each = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("v"), F.col(f"_e_{m}").alias("e"), F.col(f"_i_{m}").alias("i")) for m in MEASURES]
-    long = both.select(F.inline(F.array(*each))).dropna()
+    for name, order in (("before", F.asc(DATE)), ("after", F.desc(DATE))):
+        series = Window.partitionBy(*TOGETHER).orderBy(order)
+        values = {f"_{name}_{m}": F.last(_finite(m), True).over(series) for m in MEASURES}
+        dates = {f"_{name}_on_{m}": F.last(F.when(_finite(m).isNotNull(), F.col(DATE)), True).over(series) for m in MEASURES}
+        out = out.withColumns(values | dates)
+
+    def line(m: str) -> Column:
+        span = F.datediff(f"_after_on_{m}", f"_before_on_{m}")
+        share = F.when(span > 0, F.datediff(DATE, f"_before_on_{m}") / span).otherwise(F.lit(0.0))
+        return F.col(f"_before_{m}") + (F.col(f"_after_{m}") - F.col(f"_before_{m}")) * share
+
+    return out.select(*hidden.columns, *[line(m).alias(f"_i_{m}") for m in MEASURES])
+
+
+def trial_errors(estimated: DataFrame) -> DataFrame:
+    """Mean absolute error of the estimates per measure on withheld days, beside linear interpolation on the same days."""
+    each = [F.struct(F.lit(m).alias("measure"), *[F.col(f"_{c}_{m}").alias(c) for c in "vei"]) for m in MEASURES]
+    long = estimated.filter(withheld()).select(F.inline(F.array(*each))).dropna()
     return long.groupBy("measure").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("e") - F.col("v"))).alias("mae"), F.avg(F.abs(F.col("i") - F.col("v"))).alias("mae_interpolated")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,13 +169,12 @@ def run_fill_missing_days(spark: SparkSession, tables_dir: str, out_dir: str | N
     def store_as(folder: str):
         return lambda rows, table: write_table(rows, job_path(spark, "fill_missing_days", f"{folder}{table}", out_dir, None if out_dir else tables_dir))
 
-    stored = store_as("")
-    stations = read_table(spark, tables_dir, "stations")
-    current = stored(latest_versions(read_table(spark, tables_dir, "daily_obs"), [*MEASURES, "sensor_count"]), "current")
-
-    trial = store_as("trial_")
-    seen = trial(imputation.all_days(current.filter(~imputation.withheld()), stations), "days")
-    stored(imputation.trial_errors(imputation.with_estimates(seen, trial), current.filter(imputation.withheld())), "trial_errors")
-
-    days = stored(imputation.all_days(current, stations), "days")
-    return stored(imputation.filled(imputation.with_estimates(days, stored)), "daily_filled")
+    stored, trial = store_as(""), store_as("trial_")
+    current = latest_versions(read_table(spark, tables_dir, "daily_obs"), [*MEASURES, "sensor_count"])
+    days = imputation.all_days(current, read_table(spark, tables_dir, "stations")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days.count()  # Plans made from here on know how the rows are laid out.
+        stored(imputation.trial_errors(imputation.estimates(imputation.for_trial(days), trial)), "trial_errors")
+        return stored(imputation.filled(imputation.with_estimates(days, stored)), "daily_filled")
+    finally:
+        days.unpersist()

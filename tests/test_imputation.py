@@ -50,6 +50,18 @@ def test_a_missing_day_follows_the_city(spark, store):
     assert got[1, 0].pressure == math.inf and gap.pressure is None
 
 
+def test_kept_rows_are_not_moved_again_for_a_trial(spark):
+    current, stations = _tables(spark, [(s, d, 1.0 + d, None) for s in (1, 2, 3) for d in range(9)])
+    days = imputation.all_days(current, stations).persist()
+    try:
+        assert days.count() == 27
+        plan = imputation.for_trial(days)._jdf.queryExecution().executedPlan().toString()
+        above, kept, _ = plan.partition("InMemoryTableScan")
+        assert kept and "Window" in above and "Exchange" not in above
+    finally:
+        days.unpersist()
+
+
 def test_no_rows(spark, store):
     current, stations = _tables(spark, [])
     assert imputation.filled(imputation.with_estimates(imputation.all_days(current, stations), store)).count() == 0
