@@ -54,32 +54,21 @@ def _loess(y: np.ndarray, span: int, rw: np.ndarray | None, xs: np.ndarray, left
     inclusive).  Returns fitted values (batch, m) and a mask of points where
     all weights were zero.
     """
-    batch, n = y.shape
-    width = int((right - left).max()) + 1
-    j = left[:, None] + np.arange(width)[None, :]
-    inside = j <= right[:, None]
-    jc = np.minimum(j, n)
-    h = np.maximum(xs - left, right - xs).astype(np.float64)
+    n = y.shape[1]
+    position = np.arange(1, n + 1)
+    d = (position - xs[:, None]).astype(np.float64)
+    h = np.maximum(xs - left, right - xs).astype(np.float64)[:, None]
     if span > n:
         h = h + (span - n) // 2
-    r = np.abs(jc - xs[:, None]).astype(np.float64)
+    r = np.abs(d)
     with np.errstate(divide="ignore", invalid="ignore"):
-        tri = np.where(r <= 0.001 * h[:, None], 1.0, (1.0 - (r / h[:, None]) ** 3) ** 3)
-    w = np.where(inside & (r <= 0.999 * h[:, None]), tri, 0.0)
-    w = np.broadcast_to(w, (batch, *w.shape)).copy()
-    if rw is not None:
-        w = w * rw[:, jc - 1]
-    total = w.sum(axis=2)
-    failed = total <= 0
-    w = w / np.where(failed, 1.0, total)[..., None]
-    pos = jc.astype(np.float64)
-    a = (w * pos).sum(axis=2)
-    b = (w * (pos - a[..., None]) ** 2).sum(axis=2)
-    use = (h > 0)[None, :] & (np.sqrt(b) > 0.001 * (n - 1))
-    slope = np.where(use, (xs[None, :] - a) / np.where(use, b, 1.0), 0.0)
-    w = w * (1.0 + slope[..., None] * (pos - a[..., None]))
-    fit = (w * y[:, jc - 1]).sum(axis=2)
-    return fit, failed
+        tri = np.where(r <= 0.001 * h, 1.0, (1.0 - (r / h) ** 3) ** 3)
+    inside = (position >= left[:, None]) & (position <= right[:, None])
+    k = np.where(inside & (r <= 0.999 * h), tri, 0.0)
+    kd = k * d
+    a = np.ones_like(y) if rw is None else rw
+    ay = a * y
+    return _offset_fit(a @ k.T, a @ kd.T, a @ (kd * d).T, ay @ k.T, ay @ kd.T, n)
 
 
 def _windows(n: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,15 +96,24 @@ def _loess_interior(y: np.ndarray, rw: np.ndarray | None, half: int, n: int) ->
     ȳ − ā/b · (Σ w d y − ā ȳ), where ā and b are the weighted mean and
     variance of the offsets; this is the same fit as the explicit form.
     """
-    k, d = _tricube_kernel(half)
     a = np.ones(n) if rw is None else rw
-    ay = a * y
-    s0 = np.correlate(a, k, "valid")
-    sd = np.correlate(a, k * d, "valid")
-    sdd = np.correlate(a, k * d * d, "valid")
-    sy = np.correlate(ay, k, "valid")
-    sdy = np.correlate(ay, k * d, "valid")
-    return _offset_fit(s0, sd, sdd, sy, sdy, n)
+    size, kernels = _kernel_transforms(half, n)
+    inputs = np.fft.rfft(np.stack([a, a * y]), size)
+    products = np.concatenate([inputs[0] * kernels, inputs[1] * kernels[:2]])
+    sums = np.fft.irfft(products, size)[:, 2 * half - 2 : n]
+    if sums[0].min() < 1e-3 or np.abs(a * y).max() > 1e8:
+        # Rounding errors of the transforms would show in windows with next to no weight, or all over beside huge values.
+        k, d = _tricube_kernel(half)
+        sums = [np.correlate(v, kernel, "valid") for v, kernel in ((a, k), (a, k * d), (a, k * d * d), (a * y, k), (a * y, k * d))]
+    return _offset_fit(*sums, n)
+
+
+@functools.lru_cache(maxsize=32)
+def _kernel_transforms(half: int, n: int) -> tuple[int, np.ndarray]:
+    """A length for Fourier transforms of a series, and those of K, K·d and K·d², which turn correlations into products."""
+    k, d = _tricube_kernel(half)
+    size = min(m for m in (odd << e for odd in (1, 3, 5, 9, 15) for e in range(n.bit_length() + 1)) if m >= n)
+    return size, np.fft.rfft(np.stack([k, k * d, k * d * d])[:, ::-1], size)
 
 
 @functools.lru_cache(maxsize=32)
@@ -146,11 +144,22 @@ def _edge_fits(y: np.ndarray, rw: np.ndarray | None, span: int, side: str) -> tu
     n = len(y)
     start, k, kd, kdd = _edge_kernels(n, span, side)
     seg = slice(int(start), int(start) + span)
-    a = np.ones(span) if rw is None else rw[seg]
+    if rw is None:
+        fit = _edge_lines(n, span, side) @ y[seg]
+        return fit, np.zeros(len(fit), dtype=bool)
+    a = rw[seg]
     ay = a * y[seg]
     return _offset_fit(k @ a, kd @ a, kdd @ a, k @ ay, kd @ ay, n)
 
 
+@functools.lru_cache(maxsize=32)
+def _edge_lines(n: int, span: int, side: str) -> np.ndarray:
+    """Without robustness weights, the fits at one end are fixed sums of the values: a row of factors per edge point."""
+    _, k, kd, kdd = _edge_kernels(n, span, side)
+    s0, sd, sdd = (m.sum(axis=1)[:, None] for m in (k, kd, kdd))
+    return _offset_fit(s0, sd, sdd, k, kd, n)[0]
+
+
 def _offset_fit(s0, sd, sdd, sy, sdy, n):
     """Local linear fit from weighted sums over offsets from the evaluation point."""
     failed = s0 <= 0
@@ -186,21 +195,22 @@ def loess_smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None) -> np.n
 def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray | None) -> np.ndarray:
     """Smoothed cycle-subseries, each extended by one point at both ends (length n + 2·period)."""
     n = len(w)
-    out = np.empty(n + 2 * period)
-    for k in {len(range(p, n, period)) for p in range(period)}:
-        phases = [p for p in range(period) if len(range(p, n, period)) == k]
-        y = np.stack([w[p::period] for p in phases])
-        r = None if rw is None else np.stack([rw[p::period] for p in phases])
+    cycles, rest = divmod(n, period)
+    # One row per cycle, so that a column holds a subseries; the first ``rest`` columns are one value longer.
+    tables = [np.append(v, np.zeros(period - rest)).reshape(-1, period) if v is not None else None for v in (w, rw)]
+    out = np.empty((cycles + 3, period))
+    for k, phases in ((cycles + 1, slice(0, rest)), (cycles, slice(rest, period))):
+        if phases.start == phases.stop:
+            continue
+        y, r = (np.ascontiguousarray(t[:k, phases].T) if t is not None else None for t in tables)
         inner = loess_smooth(y, span, r)
         ends = []
         for x0, lo, hi in ((0, 1, min(span, k)), (k + 1, max(1, k - span + 1), k)):
             fit, failed = _loess(y, span, r, np.array([x0]), np.array([lo]), np.array([hi]))
             fallback = inner[:, :1] if x0 == 0 else inner[:, -1:]
             ends.append(np.where(failed, fallback, fit))
-        full = np.concatenate([ends[0], inner, ends[1]], axis=1)
-        for row, p in enumerate(phases):
-            out[p::period][: k + 2] = full[row]
-    return out
+        out[: k + 2, phases] = np.concatenate([ends[0], inner, ends[1]], axis=1).T
+    return out.reshape(-1)[: n + 2 * period]
 
 
 def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
