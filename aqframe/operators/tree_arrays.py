@@ -82,13 +82,43 @@ def node_sums(places: np.ndarray, node: np.ndarray, nodes: int, weight: np.ndarr
     """Weights and weighted targets added up per feature, node and range."""
     out = np.empty((2, len(places), nodes * RANGES))
     first = node.astype(np.intp) * RANGES
+    at = np.empty_like(first)
     for f, place in enumerate(places):
-        at = first + place
+        at[:] = place  # adding numbers of unlike types takes several times as long
+        at += first
         out[0, f] = np.bincount(at, weight, nodes * RANGES)
         out[1, f] = np.bincount(at, target, nodes * RANGES)
     return out.reshape(2, len(places), nodes, RANGES)
 
 
+def side_sums(places: np.ndarray, node: np.ndarray, smaller: np.ndarray, weight: np.ndarray | None, target: np.ndarray) -> np.ndarray:
+    """Sums as of :func:`node_sums`, only for the smaller side of every split; :func:`both_sides` gives the others."""
+    chosen = smaller.take(node)
+    if weight is not None:
+        chosen &= weight > 0
+    rows = np.flatnonzero(chosen)
+    target = target.take(rows)
+    if weight is not None:
+        weight = weight.take(rows)
+        target *= weight
+    return node_sums(places.take(rows, axis=1), node.take(rows) >> 1, max(len(smaller) // 2, 1), weight, target)
+
+
+def both_sides(sums: np.ndarray, above: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """Sums of all nodes of a level, from those of the smaller sides and of the level above."""
+    out, nodes = np.repeat(above, 2, axis=2), np.flatnonzero(smaller)
+    out[:, :, nodes] = sums
+    out[:, :, nodes ^ 1] -= sums
+    return out
+
+
+def smaller_sides(sums: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """For each node of the next level, whether it has the smaller weight of its split's two sides."""
+    below = sums[0, feature, np.arange(len(feature))].cumsum(axis=1)
+    left = below[np.arange(len(feature)), np.minimum(cut, RANGES - 1)] * 2 < below[:, -1]
+    return np.column_stack([left, ~left]).reshape(-1)
+
+
 def pair_sums(places: np.ndarray, node: np.ndarray, nodes: int, target: np.ndarray) -> np.ndarray:
     """Rows and targets added up per pair of features, node and both ranges."""
     pairs, size = list(combinations(range(len(places)), 2)), nodes * RANGES * RANGES

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqframe.executors import ship_package
-from aqframe.operators.tree_arrays import Tree, add_level, drawn, from_pairs, matrix, node_sums, of_children, pair_sums, placed, range_limits
+from aqframe.operators.tree_arrays import Tree, add_level, both_sides, drawn, from_pairs, matrix, node_sums, of_children, pair_sums, placed, range_limits, side_sums, smaller_sides
 
 #: Rows in a block.
 BLOCK = 1 << 16
@@ -32,12 +32,18 @@ BLOCK = 1 << 16
 #: Rows that the limits between ranges are chosen from; a smaller table is used whole.
 SAMPLE = 10_000
 
+#: Rows per task from which a pass over the rows takes longer than starting one.
+LARGE = 2_000_000
+
 #: Boosted trees after which residuals are computed from the first targets again.
 RESTART = 25
 
 
 def _grow_tree(blocks: RDD, width: int, depth: int, step: float) -> Tree:
-    """Grow one tree on all rows, two levels in a pass: sums over pairs of features also tell those of the next level."""
+    """Grow one tree on all rows, two levels in a pass: sums over pairs of features also tell those of the next level.
+
+    This saves passes but takes several times the work of a pass per level, so it suits small tables.
+    """
     tree = Tree.empty(depth)
     for level in range(0, depth, 2):
         last = level == depth - 1 or width == 1
@@ -59,30 +65,35 @@ def _grow_tree(blocks: RDD, width: int, depth: int, step: float) -> Tree:
     return tree
 
 
-def _grow_forest(blocks: RDD, width: int, depth: int, step: float, trees: int, tried: int, seed: int) -> list[Tree]:
-    """Grow trees together, each on a bootstrap sample and each node on ``tried`` random features."""
+def _grow_trees(blocks: RDD, width: int, depth: int, step: float, trees: int = 1, tried: int | None = None, seed: int = 0) -> list[Tree]:
+    """Grow trees together, one level in a pass.
+
+    With ``tried``, each tree has its own bootstrap sample and each node that many random features to split on.  Only
+    the smaller side of every split is added up; the other side is what remains of the node above.
+    """
     grown = [Tree.empty(depth) for _ in range(trees)]
+    smaller, above = [np.ones(1, bool)] * trees, [None] * trees
     for level in range(depth):
-        nodes = 1 << level
 
-        def summed(part: Iterable, level: int = level, nodes: int = nodes) -> Iterator[tuple[int, np.ndarray]]:
+        def summed(part: Iterable, level: int = level, smaller: list[np.ndarray] = smaller) -> Iterator[tuple[int, np.ndarray]]:
             found: dict[int, np.ndarray] = {}
             for block, places, target in part:
                 target = np.rint(target / step) * step
                 for k, tree in enumerate(grown):
-                    weight = drawn(seed, k, block)
-                    sums = node_sums(places, tree.leaves(places, level), nodes, weight, weight * target)
+                    weight = drawn(seed, k, block) if tried else None
+                    sums = side_sums(places, tree.leaves(places, level), smaller[k], weight, target)
                     found[k] = found[k] + sums if k in found else sums
             yield from found.items()
 
-        def split(found: tuple[int, np.ndarray], level: int = level, nodes: int = nodes) -> tuple[int, Tree]:
-            k, sums = found
-            allowed = np.random.default_rng([seed, k, level]).random((nodes, width)).argsort(axis=1) < tried
-            add_level(grown[k], level, sums, allowed)
-            return k, grown[k]
-
-        summed_up = blocks.mapPartitions(summed).reduceByKey(np.add, min(trees, blocks.getNumPartitions()))
-        grown = [tree for _, tree in sorted(summed_up.map(split).collect(), key=lambda found: found[0])]
+        tables = blocks.mapPartitions(summed)
+        if trees > 1:
+            found = tables.reduceByKey(np.add, min(trees, blocks.getNumPartitions())).collect()
+        else:
+            found = [(0, reduce(np.add, [sums for _, sums in tables.collect()]))]
+        for k, sums in found:
+            above[k] = both_sides(sums, above[k], smaller[k]) if level else sums
+            allowed = np.random.default_rng([seed, k, level]).random((1 << level, width)).argsort(axis=1) < tried if tried else None
+            smaller[k] = smaller_sides(above[k], *add_level(grown[k], level, above[k], allowed))
     return grown
 
 
@@ -132,6 +143,7 @@ class TrainingBlocks:
         n, largest = data.agg(F.count("target"), F.max(F.when(F.abs("target") < math.inf, F.abs("target")))).first()
         if not n:
             raise ValueError("no rows to fit trees on")
+        self.rows = n
         drawn = data if n <= SAMPLE else data.filter(F.pmod(F.xxhash64("hash", F.lit(seed)), F.lit(1 << 30)) < int(SAMPLE / n * (1 << 30)))
         sample = np.array([row.features for row in drawn.select("features").collect()])
         self.limits = limits = [range_limits(column) for column in sample.T]
@@ -181,7 +193,7 @@ class Forest:
 
     def fit(self, data: TrainingBlocks) -> TreesModel:
         width = len(data.limits)
-        trees = _grow_forest(data.blocks, width, self.max_depth, data.step, self.num_trees, math.ceil(width / 3), self.seed)
+        trees = _grow_trees(data.blocks, width, self.max_depth, data.step, self.num_trees, math.ceil(width / 3), self.seed)
         return TreesModel.of(data.limits, [(1.0 / self.num_trees, tree) for tree in trees])
 
 
@@ -195,8 +207,10 @@ class Boosted:
 
     def fit(self, data: TrainingBlocks) -> TreesModel:
         left, before, trees = data.blocks, None, []
+        large = data.rows > LARGE * data.blocks.getNumPartitions()
         for k in range(self.num_trees):
-            tree = _grow_tree(left, len(data.limits), self.max_depth, data.step)
+            shape = len(data.limits), self.max_depth, data.step
+            tree = _grow_trees(left, *shape)[0] if large else _grow_tree(left, *shape)
             if before:
                 before.unpersist()
             # The loss falls at twice the residual, so the rate counts double for all trees but the first.

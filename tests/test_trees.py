@@ -6,6 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.functions import array_to_vector
 
 from aqframe.operators import tree_arrays as A
+from aqframe.operators import trees
 from aqframe.operators.trees import Boosted, Forest, TrainingBlocks, TreesModel
 
 
@@ -55,3 +56,24 @@ def test_two_levels_from_one_pass_equal_two_passes():
     assert (single == A.node_sums(places, node, 1, None, target)).all()
     below = A.of_children(pairs, single, *A.add_level(tree, 0, single))
     assert (below == A.node_sums(places, tree.leaves(places, 1), 2, None, target)).all()
+
+
+def test_sums_of_the_smaller_sides_give_those_of_all_nodes():
+    rng = np.random.default_rng(7)
+    places, target, weight = rng.integers(0, 32, (3, 900)).astype(np.uint8), rng.integers(0, 9, 900).astype(float), rng.poisson(1, 900).astype(float)
+    tree, above, smaller = A.Tree.empty(4), None, np.ones(1, bool)
+    for level in range(4):
+        node = tree.leaves(places, level)
+        sums = A.side_sums(places, node, smaller, weight, target)
+        assert not level or sums[0, 0].sum() <= weight.sum() / 2
+        above = A.both_sides(sums, above, smaller) if level else sums
+        assert (above == A.node_sums(places, node, 1 << level, weight, weight * target)).all()
+        smaller = A.smaller_sides(above, *A.add_level(tree, level, above))
+
+
+def test_boosted_trees_of_large_tables_equal_those_of_small_ones(rows, monkeypatch):
+    with TrainingBlocks(rows) as blocks:
+        small = Boosted(4, 5).fit(blocks)
+        monkeypatch.setattr(trees, "LARGE", 0)
+        monkeypatch.setattr(trees, "pair_sums", None)
+        assert Boosted(4, 5).fit(blocks).getOrDefault("trees") == small.getOrDefault("trees")
